@@ -156,3 +156,42 @@ def pivot_years(df: DataFrame, index: list[str], value: str, years: list[int], p
     """
     wide = df.groupBy(*index).pivot("year", years).agg(F.sum(value))
     return wide.select(*index, *[as_amount(F.col(str(y))).alias(f"{prefix}{y}") for y in years])
+
+
+FILE_PANEL_COLUMNS = [
+    "reporter", "partner", "chapter", "year", "macro_sector",
+    "imports", "exports", "balance", "reporter_world_exports",
+]
+
+
+def file_panel(report_rows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> DataFrame:
+    """The panel built from parsed report files instead of the feed.
+
+    ``report_rows`` are long rows ``(reporter, partner, series, code, year,
+    value)``. Rows: every (reporter, partner, chapter) found in either
+    direction's file, in every year of the range; the chapter is the code
+    left-padded to two characters. Like ``build_panel``, one aggregation
+    gives a wide row per (pair, chapter) that ``inline`` turns into years.
+    """
+    years = year_range(y0, y1)
+    rows = report_rows.withColumn("chapter", F.lpad(F.col("code"), 2, "0"))
+    aggs = []
+    for y in years:
+        for series, short in (("imports", "m"), ("exports", "x"), ("reporter_world_exports", "w")):
+            cond = (F.col("series") == series) & (F.col("year") == y)
+            aggs.append(F.sum(F.when(cond, F.col("value"))).alias(f"{short}_{y}"))
+    wide = rows.groupBy("reporter", "partner", "chapter").agg(*aggs)
+    long = wide.select(
+        "reporter", "partner", "chapter",
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(y).alias("year"),
+                as_amount(F.col(f"m_{y}")).alias("imports"),
+                as_amount(F.col(f"x_{y}")).alias("exports"),
+                as_amount(F.col(f"w_{y}")).alias("reporter_world_exports"),
+            )
+            for y in years
+        ])),
+    )
+    long = long.withColumn("balance", (F.col("exports") - F.col("imports")).cast(SUM_TYPE))
+    return classify(long).select(*FILE_PANEL_COLUMNS)
