@@ -83,15 +83,16 @@ def sector_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary_csv(spark, path, SECTOR_SUMMARY_SCHEMA)
 
 
-def _manifest(spark: SparkSession, written: dict[str, str], fmt: str = "parquet") -> DataFrame:
+def _manifest(spark: SparkSession, written: dict[str, tuple[str, T.StructType]]) -> DataFrame:
     """One row per written table: its name, folder and row count.
 
-    Counting reads each table's Parquet footers and row groups, not the
-    lineage that produced it.
+    Each table is read back with its declared schema (an empty table has
+    no file to infer one from); counting reads Parquet metadata, not the
+    lineage that produced the table.
     """
     parts = []
-    for name, path in written.items():
-        df = spark.read.format(fmt).option("header", True).load(path) if fmt == "csv" else spark.read.parquet(path)
+    for name, (path, schema) in written.items():
+        df = spark.read.schema(schema).parquet(path)
         parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"))
     out = parts[0]

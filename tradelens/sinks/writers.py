@@ -74,15 +74,17 @@ def read_summary_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
 
 
-def write_report_bundle(tables: dict[str, DataFrame], path: str, partition_by: str = "reporter") -> dict[str, str]:
+def write_report_bundle(tables: dict[str, DataFrame], path: str, partition_by: str = "reporter") -> dict[str, tuple[str, T.StructType]]:
     """Write named report tables side by side, each partitioned per reporter.
 
-    Returns the folder of each table. Partitioning by reporter lets one
-    reporter's report be read without touching the others.
+    Returns the folder and schema of each table. Report tables hold at most
+    one row per partner, chapter and year of a reporter, so each reporter's
+    rows are gathered into one task and written as one file instead of one
+    file per task and reporter.
     """
     out = {}
     for name, df in tables.items():
         target = os.path.join(path, name)
-        df.write.mode("overwrite").partitionBy(partition_by).parquet(target)
-        out[name] = target
+        df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(target)
+        out[name] = (target, df.schema)
     return out

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.functions.codes import (
     hs_chapter,
@@ -40,6 +41,36 @@ FLOW_COLUMNS = [
 # it came from, which later merges need to break ties.
 STORED_FLOW_COLUMNS = FLOW_COLUMNS + ["record_id"]
 
+# Schema of the raw feed, declared so that streaming reads need no inference.
+FEED_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("reporter", T.StringType()),
+    T.StructField("partner", T.StringType()),
+    T.StructField("flow", T.StringType()),
+    T.StructField("hs_code", T.StringType()),
+    T.StructField("hs_label", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("value_text", T.StringType()),
+    T.StructField("revision", T.IntegerType()),
+    T.StructField("is_mirror", T.BooleanType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
+# Schema of the stored flows table.
+STORED_FLOW_SCHEMA = T.StructType([
+    T.StructField("reporter", T.StringType()),
+    T.StructField("partner", T.StringType()),
+    T.StructField("flow", T.StringType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("chapter", T.StringType()),
+    T.StructField("value", T.DecimalType(20, 3)),
+    T.StructField("label", T.StringType()),
+    T.StructField("revision", T.IntegerType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("record_id", T.LongType()),
+])
+
 REJECT_COLUMNS = ["record_id", "reason", "reporter", "flow", "hs_code", "value_text", "received_at"]
 
 
