@@ -22,6 +22,7 @@ from tradelens.sinks.writers import (
     dataset_root,
     read_summary_csv,
     write_report_bundle,
+    write_tables,
     write_summary_csv,
     write_table,
 )
@@ -167,7 +168,7 @@ def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "scoreboard": reports.scoreboard(panel),
         "dashboard_series": reports.dashboard_series(panel),
     }
-    written = write_report_bundle(tables, out)
+    written = write_tables(tables, out)
     written.update(write_report_bundle(report_bundle_tables(panel), os.path.join(out, "bundle")))
     return _manifest(spark, written)
 
@@ -199,7 +200,7 @@ def index_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "key_findings": findings,
         "formatted_key_findings": reports.formatted_key_findings(findings),
     }
-    written = write_report_bundle(tables, out)
+    written = write_tables(tables, out)
     csv_path = os.path.join(out, "sector_summary_csv")
     s = reports.sector_summary_file(panel)
     write_summary_csv(s, csv_path)

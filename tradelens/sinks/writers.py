@@ -9,6 +9,7 @@ batch touches.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -74,17 +75,33 @@ def read_summary_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
 
 
-def write_report_bundle(tables: dict[str, DataFrame], path: str, partition_by: str = "reporter") -> dict[str, tuple[str, T.StructType]]:
-    """Write named report tables side by side, each partitioned per reporter.
+def write_tables(tables: dict[str, DataFrame], path: str, partition_by: str | None = None,
+                 parallel: int = 4) -> dict[str, tuple[str, T.StructType]]:
+    """Write named result tables side by side below ``path``.
 
-    Returns the folder and schema of each table. Report tables hold at most
-    one row per partner, chapter and year of a reporter, so each reporter's
-    rows are gathered into one task and written as one file instead of one
-    file per task and reporter.
+    Tables are written by concurrent Spark jobs (each table's plan is
+    independent), so small report tables do not leave the cluster idle
+    while they run one after another. With ``partition_by`` each value gets
+    its own folder, and its rows are gathered into one task so that it is
+    written as one file. Returns the folder and schema of each table.
     """
-    out = {}
-    for name, df in tables.items():
+    def write(item: tuple[str, DataFrame]) -> tuple[str, tuple[str, T.StructType]]:
+        name, df = item
         target = os.path.join(path, name)
-        df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(target)
-        out[name] = (target, df.schema)
-    return out
+        if partition_by:
+            df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(target)
+        else:
+            df.write.mode("overwrite").parquet(target)
+        return name, (target, df.schema)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(write, tables.items()))
+
+
+def write_report_bundle(tables: dict[str, DataFrame], path: str, partition_by: str = "reporter") -> dict[str, tuple[str, T.StructType]]:
+    """Write report tables with one folder per reporter.
+
+    A reporter's report tables hold at most one row per partner, chapter
+    and year, so gathering them into one task per reporter is bounded.
+    """
+    return write_tables(tables, path, partition_by=partition_by)
