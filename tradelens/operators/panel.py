@@ -4,19 +4,24 @@ Every analysis reads the panel: imports and exports of a (reporter, partner)
 pair per chapter and year, the trade balance, the world series that indices
 compare against, and the chapter's classification.
 
-The panel is built with one aggregation per side, not with a join per year:
-cleaned figures are summed per (pair, chapter) into one wide row with a
-conditional sum per direction and year (partial aggregation runs before the
-shuffle), then ``inline`` turns the wide row into one row per year. Every
-(pair, chapter) therefore has a row in every year of the range, zero-filled,
-without a join against a year list. World series are joined on the wide rows,
-a quarter of the long row count; they are bounded by reporters times chapters,
-so adaptive execution broadcasts them when its runtime size check allows.
+The panel is built from one aggregation of the current figures: per
+(reporter, partner, chapter), a conditional sum per direction and year
+(partial aggregation runs before the shuffle). World figures (partner
+``WLD``) go through the same aggregation and are split off afterwards by an
+aggregated flag; a flag on the partner column itself would be pushed below
+the aggregation into separate scans of the feed, while the aggregated flag
+lets the bilateral and world branches share one scan and one exchange.
+``inline`` then turns each wide row into one row per year, so every (pair,
+chapter) has a row in every year of the range, zero-filled, without a join
+against a year list. World values reach the bilateral rows through two windows on the
+aggregated rows, one keyed by the reporter and one by the partner, so the
+panel needs no join and reads the feed once. Each window partition holds
+one country's chapter across its counterparts, bounded by the country list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.values import SUM_TYPE, as_amount
@@ -49,13 +54,23 @@ def _in_range(flows: DataFrame, y0: int, y1: int) -> DataFrame:
     return flows.filter(F.col("year").between(y0, y1))
 
 
-def _world_wide(flows: DataFrame, years: list[int]) -> DataFrame:
-    world = _in_range(flows, years[0], years[-1]).filter(F.col("partner") == WORLD)
+def _cells(flows: DataFrame, years: list[int]) -> DataFrame:
+    """Wide yearly sums per (reporter, partner, chapter), world partner included."""
     aggs = []
     for y in years:
-        aggs.append(_yearly_sum("X", y).alias(f"wx_{y}"))
-        aggs.append(_yearly_sum("M", y).alias(f"wm_{y}"))
-    return world.groupBy("reporter", "chapter").agg(*aggs)
+        aggs.append(_yearly_sum("M", y).alias(f"m_{y}"))
+        aggs.append(_yearly_sum("X", y).alias(f"x_{y}"))
+    aggs.append(F.max(F.col("partner") == WORLD).alias("_world"))
+    return _in_range(flows, years[0], years[-1]).groupBy("reporter", "partner", "chapter").agg(*aggs)
+
+
+def _world_wide(cells: DataFrame, years: list[int]) -> DataFrame:
+    world = cells.filter(F.col("_world"))
+    cols = []
+    for y in years:
+        cols.append(F.col(f"x_{y}").alias(f"wx_{y}"))
+        cols.append(F.col(f"m_{y}").alias(f"wm_{y}"))
+    return world.select("reporter", "chapter", *cols)
 
 
 def world_series(flows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> DataFrame:
@@ -65,7 +80,7 @@ def world_series(flows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) ->
     every year of the range; headings add into their chapter; absent is 0.
     """
     years = year_range(y0, y1)
-    wide = _world_wide(flows, years)
+    wide = _world_wide(_cells(flows, years), years)
     rows = F.inline(
         F.array(*[
             F.struct(
@@ -106,22 +121,25 @@ def build_panel(flows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) ->
     own exports to ``WLD`` for the chapter and year.
     """
     years = year_range(y0, y1)
-    bil = _in_range(flows, y0, y1).filter(F.col("partner") != WORLD)
-    aggs = []
-    for y in years:
-        aggs.append(_yearly_sum("M", y).alias(f"m_{y}"))
-        aggs.append(_yearly_sum("X", y).alias(f"x_{y}"))
-    wide = bil.groupBy("reporter", "partner", "chapter").agg(*aggs)
-
-    world = _world_wide(flows, years)
-    reporter_world = world
-    partner_world = world.select(
-        F.col("reporter").alias("partner"),
-        "chapter",
-        *[F.col(f"wx_{y}").alias(f"pwx_{y}") for y in years],
-    )
-    joined = wide.join(reporter_world, ["reporter", "chapter"], "left").join(
-        partner_world, ["partner", "chapter"], "left"
+    cells = _cells(flows, years)
+    world_x = {y: F.when(F.col("_world"), F.col(f"x_{y}")) for y in years}
+    world_m = {y: F.when(F.col("_world"), F.col(f"m_{y}")) for y in years}
+    # A reporter's world row shares (reporter, chapter) with its bilateral rows.
+    same_reporter = Window.partitionBy("reporter", "chapter")
+    # The partner's world row is (partner, WLD, chapter): keyed by the partner
+    # for bilateral rows and by the reporter for world rows, it falls in the
+    # same window as every bilateral row naming that partner.
+    country = F.when(F.col("_world"), F.col("reporter")).otherwise(F.col("partner"))
+    same_partner = Window.partitionBy("_country", "chapter")
+    joined = (
+        cells.select(
+            "*",
+            *[F.max(world_x[y]).over(same_reporter).alias(f"wx_{y}") for y in years],
+            *[F.max(world_m[y]).over(same_reporter).alias(f"wm_{y}") for y in years],
+            country.alias("_country"),
+        )
+        .select("*", *[F.max(world_x[y]).over(same_partner).alias(f"pwx_{y}") for y in years])
+        .filter(~F.col("_world"))
     )
     rows = F.inline(
         F.array(*[
