@@ -11,9 +11,10 @@ gives the same table, so a replayed micro-batch is harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.operators.latest import latest_per_key
 from tradelens.sinks.writers import ensure_checkpoint_dir, read_table_if_exists, write_table
 from tradelens.sources import flow_records as feed
 from tradelens.sources import trade_files as tf
@@ -77,8 +78,7 @@ STORED_REPORT_COLUMNS = [*tf.REPORT_KEY, "file_id", "fetched_at", "series", "cod
 
 
 def _latest_per_report(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*tf.REPORT_KEY).orderBy(F.col("fetched_at").desc(), F.col("file_id").desc())
-    return df.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") == 1).drop("_pos")
+    return latest_per_key(df, tf.REPORT_KEY, tf.DOWNLOAD_ORDER)
 
 
 def merge_report_batch(spark: SparkSession, files: DataFrame, rows_path: str, reports_path: str,

@@ -8,12 +8,14 @@ A *figure* is ``(reporter, partner, flow, code, year)``. Cleaning keeps, for
 each figure, the accepted row with the highest revision (ties: later
 ``received_at``, then higher ``record_id``). The figure key has no hot value:
 even the largest reporter spreads over thousands of figures, each with a
-handful of rows, so the one shuffle by figure key stays balanced.
+handful of rows, so the one shuffle by figure key stays balanced; copies of
+one row are combined before that shuffle, so even a row resent very many
+times reaches its reducer only once per map task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +29,7 @@ from tradelens.functions.codes import (
 )
 from tradelens.functions.values import parse_value
 from tradelens.operators.classify import macro_sector_of, sector_of
+from tradelens.operators.latest import latest_per_key
 
 WORLD = "WLD"
 
@@ -108,18 +111,18 @@ def normalize_records(records: DataFrame) -> DataFrame:
     )
 
 
-def latest_revision_order() -> list[Column]:
-    """Order that puts the current row of a figure first."""
-    return [F.col("revision").desc(), F.col("received_at").desc(), F.col("record_id").desc()]
+# Order that makes a figure's current row the greatest: highest revision,
+# then latest arrival, then highest record id.
+LATEST_ORDER = ["revision", "received_at", "record_id"]
 
 
 def keep_current(rows: DataFrame, key: list[str]) -> DataFrame:
     """One row per key: highest revision, then latest arrival, then highest id.
 
-    Exact resends share every ordering column and collapse to one row.
+    Exact resends share every ordering column and collapse to one row; they
+    collapse before the shuffle, so a figure resent many times stays cheap.
     """
-    w = Window.partitionBy(*key).orderBy(*latest_revision_order())
-    return rows.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") == 1).drop("_pos")
+    return latest_per_key(rows, key, LATEST_ORDER)
 
 
 def accepted_rows(records: DataFrame) -> DataFrame:
