@@ -49,7 +49,7 @@ def test_matches_brute_force(spark):
 def test_combines_before_the_shuffle(spark):
     df = spark.createDataFrame(made_up_rows(4), SCHEMA)
     plan = latest_per_key(df, ["k1", "k2"], ["rev", "at", "rid"])._jdf.queryExecution().executedPlan().toString()
-    assert "partial_max" in plan
+    assert "partial_max_by" in plan
 
 
 def test_empty_input(spark):

@@ -3,10 +3,10 @@
 Feeds and downloads repeat themselves: a figure may be resent many times,
 one report downloaded again and again. A ``row_number`` window would ship
 every copy of a key to one task before choosing, so a key holding a large
-share of the rows would overload that task. ``max`` over a struct whose
-leading fields are the ordering columns picks the same row, but Spark runs
-it as a partial aggregate: each map task keeps one row per key before the
-shuffle, so a hot key reaches its reducer as at most one row per map task.
+share of the rows would overload that task. ``max_by`` with a struct of the
+ordering columns picks the same row, but Spark runs it as a partial
+aggregate: each map task keeps one row per key before the shuffle, so a hot
+key reaches its reducer as at most one row per map task.
 """
 
 from __future__ import annotations
@@ -24,6 +24,11 @@ def latest_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFra
     Columns keep the order of ``rows``.
     """
     rest = [c for c in rows.columns if c not in key and c not in order]
-    best = F.max(F.struct(*order, *rest)).alias("_best")
-    picked = rows.groupBy(*key).agg(best)
-    return picked.select(*[F.col(c) if c in key else F.col("_best")[c].alias(c) for c in rows.columns])
+    rank = F.struct(*order)
+    # One aggregate per payload column: a column nobody reads downstream is
+    # dropped from the plan and from the scan.
+    picked = rows.groupBy(*key).agg(
+        F.max(rank).alias("_rank"),
+        *[F.max_by(F.col(c), rank).alias(c) for c in rest],
+    )
+    return picked.select(*[F.col("_rank")[c].alias(c) if c in order else F.col(c) for c in rows.columns])

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.operators import balance, growth, ranking, reports, structure
@@ -21,10 +20,11 @@ from tradelens.plans import feed as feed_plans
 from tradelens.sinks.writers import (
     dataset_root,
     read_summary_csv,
+    run_concurrently,
     write_report_bundle,
-    write_tables,
     write_summary_csv,
     write_table,
+    write_tables,
 )
 from tradelens.sources import flow_records as feed
 
@@ -36,10 +36,13 @@ PANEL_TABLE = "panel"
 def clean_feed(spark: SparkSession, records: DataFrame, flows_path: str, quarantine_path: str) -> DataFrame:
     """Write current figures (partitioned by year) and the quarantine.
 
-    A rerun replaces both tables. Returns the flows table read back.
+    The two tables are written by concurrent jobs. A rerun replaces both
+    tables whole. Returns the flows table read back.
     """
-    write_table(feed.clean_flow_records(records), flows_path, partition_by=["year"])
-    write_table(feed.flow_record_rejects(records).select(*feed.REJECT_COLUMNS), quarantine_path)
+    run_concurrently([
+        lambda: write_table(feed.clean_flow_records(records), flows_path, partition_by=["year"], dynamic=False),
+        lambda: write_table(feed.flow_record_rejects(records).select(*feed.REJECT_COLUMNS), quarantine_path),
+    ])
     return spark.read.parquet(flows_path).select(*feed.STORED_FLOW_COLUMNS)
 
 
@@ -55,7 +58,7 @@ def clean_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_panel(spark: SparkSession, flows: DataFrame, path: str, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> DataFrame:
     """Write the panel, partitioned by year, and return it read back."""
-    write_table(panel_ops.build_panel(flows, y0, y1), path, partition_by=["year"])
+    write_table(panel_ops.build_panel(flows, y0, y1), path, partition_by=["year"], dynamic=False)
     return spark.read.parquet(path).select(*PANEL_COLUMNS)
 
 
@@ -84,22 +87,17 @@ def sector_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary_csv(spark, path, SECTOR_SUMMARY_SCHEMA)
 
 
-def _manifest(spark: SparkSession, written: dict[str, tuple[str, T.StructType]]) -> DataFrame:
+MANIFEST_SCHEMA = "table string, path string, rows bigint"
+
+
+def _manifest(spark: SparkSession, written: dict[str, tuple[str, T.StructType, int]]) -> DataFrame:
     """One row per written table: its name, folder and row count.
 
-    Each table is read back with its declared schema (an empty table has
-    no file to infer one from); counting reads Parquet metadata, not the
-    lineage that produced the table.
+    The counts were observed while the tables were written, so building
+    the list reads nothing back.
     """
-    parts = []
-    for name, (path, schema) in written.items():
-        df = spark.read.schema(schema).parquet(path)
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = [(name, path, count) for name, (path, _, count) in written.items()]
+    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
 def report_bundle_tables(panel: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> dict[str, DataFrame]:
@@ -200,10 +198,8 @@ def index_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "key_findings": findings,
         "formatted_key_findings": reports.formatted_key_findings(findings),
     }
-    written = write_tables(tables, out)
     csv_path = os.path.join(out, "sector_summary_csv")
-    s = reports.sector_summary_file(panel)
-    write_summary_csv(s, csv_path)
-    manifest = _manifest(spark, written)
-    csv_rows = read_summary_csv(spark, csv_path, SECTOR_SUMMARY_SCHEMA).agg(F.count(F.lit(1)).alias("rows"))
-    return manifest.unionByName(csv_rows.select(F.lit("sector_summary_csv").alias("table"), F.lit(csv_path).alias("path"), "rows"))
+    summary = reports.sector_summary_file(panel)
+    tables["sector_summary_csv"] = summary
+    written = write_tables(tables, out, formats={"sector_summary_csv": "csv"})
+    return _manifest(spark, written)

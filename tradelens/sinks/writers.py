@@ -9,12 +9,17 @@ batch touches.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+Result = TypeVar("Result")
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -42,11 +47,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(work_root(spark), "rdd-checkpoints"))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a Parquet table (only the written partitions when partitioned)."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = True) -> None:
+    """Replace a Parquet table.
+
+    When partitioned, only the written partitions are replaced, unless
+    ``dynamic`` is false, which replaces the whole table.
+    """
     w = df.write.mode("overwrite")
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        if dynamic:
+            w = w.option("partitionOverwriteMode", "dynamic")
+        w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
@@ -75,30 +86,68 @@ def read_summary_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
 
 
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count observed while an action runs over it."""
+    obs = Observation()
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  one_file_per_partition: bool = False, fmt: str = "parquet", dynamic: bool = True) -> int:
+    """Write like ``write_table`` and return the number of rows written.
+
+    The count is observed during the write, in its final stage, so nothing
+    is read back and a retried task is not counted twice.
+    ``one_file_per_partition`` gathers each value of ``partition_by`` into
+    one task first, so its folder gets one file. ``fmt`` ``csv`` writes
+    headed CSV.
+    """
+    if one_file_per_partition and partition_by:
+        df = df.repartition(*partition_by)
+    df, obs = _counted(df)
+    if fmt == "csv":
+        write_summary_csv(df, path)
+    else:
+        write_table(df, path, partition_by, dynamic)
+    return int(obs.get["rows"])
+
+
+def run_concurrently(tasks: list[Callable[[], Result]], parallel: int = 4) -> list[Result]:
+    """Run independent Spark actions as concurrent jobs; results in order.
+
+    Spark schedules the jobs side by side, so small jobs do not leave the
+    cluster idle while they run one after another.
+    """
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tasks)))) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def write_tables(tables: dict[str, DataFrame], path: str, partition_by: str | None = None,
-                 parallel: int = 4) -> dict[str, tuple[str, T.StructType]]:
+                 parallel: int = 4, formats: dict[str, str] | None = None) -> dict[str, tuple[str, T.StructType, int]]:
     """Write named result tables side by side below ``path``.
 
     Tables are written by concurrent Spark jobs (each table's plan is
-    independent), so small report tables do not leave the cluster idle
-    while they run one after another. With ``partition_by`` each value gets
-    its own folder, and its rows are gathered into one task so that it is
-    written as one file. Returns the folder and schema of each table.
+    independent). With ``partition_by`` each value gets its own folder, and
+    its rows are gathered into one task so that it is written as one file.
+    ``formats`` names tables written as headed CSV (``csv``) instead of
+    Parquet. Returns the folder, schema and row count of each table.
     """
-    def write(item: tuple[str, DataFrame]) -> tuple[str, tuple[str, T.StructType]]:
-        name, df = item
+    def task(name: str, df: DataFrame) -> Callable[[], tuple[str, T.StructType, int]]:
         target = os.path.join(path, name)
-        if partition_by:
-            df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(target)
-        else:
-            df.write.mode("overwrite").parquet(target)
-        return name, (target, df.schema)
+        parts = [partition_by] if partition_by else None
+        fmt = (formats or {}).get(name, "parquet")
+        return lambda: (target, df.schema,
+                        write_counted(df, target, parts, one_file_per_partition=True, fmt=fmt, dynamic=False))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return dict(pool.map(write, tables.items()))
+    names = list(tables)
+    results = run_concurrently([task(n, tables[n]) for n in names], parallel)
+    return dict(zip(names, results))
 
 
-def write_report_bundle(tables: dict[str, DataFrame], path: str, partition_by: str = "reporter") -> dict[str, tuple[str, T.StructType]]:
+def write_report_bundle(tables: dict[str, DataFrame], path: str,
+                        partition_by: str = "reporter") -> dict[str, tuple[str, T.StructType, int]]:
     """Write report tables with one folder per reporter.
 
     A reporter's report tables hold at most one row per partner, chapter
