@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.labels import hhi_band
@@ -81,16 +81,31 @@ def rca(panel: DataFrame, year: int = LAST_YEAR) -> DataFrame:
     w = Window.partitionBy(*PAIR)
     rows = panel.filter(F.col("year") == year)
     rows = rows.withColumn("_sx", F.sum("exports").over(w)).withColumn("_sxw", F.sum("reporter_world_exports").over(w))
-    x, sx = F.col("exports").cast("double"), F.col("_sx").cast("double")
-    xw, sxw = F.col("reporter_world_exports").cast("double"), F.col("_sxw").cast("double")
-    ok = (F.col("_sx") > 0) & (F.col("reporter_world_exports") > 0) & (F.col("_sxw") > 0)
-    value = F.when(ok, (x / sx) / (xw / sxw)).otherwise(0.0)
+    value = rca_value(F.col("exports"), F.col("_sx"), F.col("reporter_world_exports"), F.col("_sxw"))
     return rows.select(*PAIR, "chapter", "macro_sector", "exports", value.alias("rca"), "balance")
 
 
-def strong_rca(panel: DataFrame, year: int = LAST_YEAR, min_rca: float = 1.0, min_exports: float = 100) -> DataFrame:
+def rca_value(x: Column, sx: Column, xw: Column, sxw: Column) -> Column:
+    """``(x / sx) / (xw / sxw)``, or 0 when ``sx``, ``xw`` or ``sxw`` is not positive."""
+    ok = (sx > 0) & (xw > 0) & (sxw > 0)
+    ratio = (x.cast("double") / sx.cast("double")) / (xw.cast("double") / sxw.cast("double"))
+    return F.when(ok, ratio).otherwise(0.0)
+
+
+# A chapter has a strong advantage above this RCA with exports above this amount.
+STRONG_RCA = 1.0
+MATERIAL_EXPORTS = 100
+
+
+def is_strong_rca(rca: Column, exports: Column, min_rca: float = STRONG_RCA,
+                  min_exports: float = MATERIAL_EXPORTS) -> Column:
+    return (rca > min_rca) & (exports > F.lit(min_exports))
+
+
+def strong_rca(panel: DataFrame, year: int = LAST_YEAR, min_rca: float = STRONG_RCA,
+               min_exports: float = MATERIAL_EXPORTS) -> DataFrame:
     """Chapters with ``rca > min_rca`` and ``exports > min_exports``, by RCA."""
-    r = rca(panel, year).filter((F.col("rca") > min_rca) & (F.col("exports") > F.lit(min_exports)))
+    r = rca(panel, year).filter(is_strong_rca(F.col("rca"), F.col("exports"), min_rca, min_exports))
     return rank_rows(r, [F.col("rca").desc(), F.col("chapter").asc()])
 
 
