@@ -63,7 +63,7 @@ def test_total_row_check_sums_chapters_and_headings(spark):
     ]
     records = feed(spark, rows)
     got = {r.flow: (r.reported_total, r.product_sum, r.difference)
-           for r in fr.total_row_check(records, fr.clean_flow_records(records)).collect()}
+           for r in fr.total_row_check(records).collect()}
     assert got == {"M": (Decimal(120), Decimal(80), Decimal(40)), "X": (Decimal(9), Decimal(0), Decimal(9))}
 
 

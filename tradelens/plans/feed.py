@@ -47,8 +47,7 @@ def classify_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = read_feed(spark, data_dir)
-    return feed.total_row_check(records, feed.clean_flow_records(records))
+    return feed.total_row_check(read_feed(spark, data_dir))
 
 
 def bilateral_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

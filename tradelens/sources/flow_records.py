@@ -177,27 +177,36 @@ def classify_codes(records: DataFrame) -> DataFrame:
     )
 
 
-def total_row_check(records: DataFrame, flows: DataFrame) -> DataFrame:
+# Code that stands for a reported TOTAL figure while totals and products
+# are deduplicated together; product codes are digits, so it cannot clash.
+TOTAL_CODE = "TOTAL"
+
+
+def total_row_check(records: DataFrame) -> DataFrame:
     """Reported ``TOTAL`` figures against the sum of their current products.
 
     Totals are deduplicated like figures, per (reporter, partner, flow,
-    year). The product sum adds chapter and heading figures alike. The
-    product side is pre-aggregated to the total's grain before the join, so
-    the join matches one row to one row.
+    year); the product sum adds chapter and heading figures alike. One scan
+    feeds both: totals and accepted product rows pass through the same
+    latest-row choice (a total keyed by ``TOTAL_CODE``), then one
+    aggregation per (reporter, partner, flow, year) gives the reported total
+    and the product sum side by side, without a join.
     """
     n = normalize_records(records)
-    totals = keep_current(
-        n.filter(F.col("is_total") & F.col("flow").isNotNull()).select(
-            "reporter", "partner", "flow", "year", "value", "revision", "received_at", "record_id"
-        ),
-        ["reporter", "partner", "flow", "year"],
-    ).select("reporter", "partner", "flow", "year", F.col("value").cast("decimal(38,3)").alias("reported_total"))
-    sums = flows.groupBy("reporter", "partner", "flow", "year").agg(
-        F.sum("value").cast("decimal(38,3)").alias("product_sum")
+    total = F.col("is_total")
+    rows = n.filter((total & F.col("flow").isNotNull()) | (F.col("reason").isNull() & ~total)).select(
+        "reporter", "partner", "flow",
+        F.when(total, F.lit(TOTAL_CODE)).otherwise(F.col("code")).alias("code"),
+        "year", "value", "revision", "received_at", "record_id",
+    )
+    is_total_row = F.col("code") == TOTAL_CODE
+    sums = keep_current(rows, FIGURE_KEY).groupBy("reporter", "partner", "flow", "year").agg(
+        F.max(is_total_row).alias("_has_total"),
+        F.max(F.when(is_total_row, F.col("value"))).cast("decimal(38,3)").alias("reported_total"),
+        F.sum(F.when(~is_total_row, F.col("value"))).cast("decimal(38,3)").alias("product_sum"),
     )
-    joined = totals.join(sums, ["reporter", "partner", "flow", "year"], "left")
     product_sum = F.coalesce(F.col("product_sum"), F.lit(0).cast("decimal(38,3)"))
-    return joined.select(
+    return sums.filter(F.col("_has_total")).select(
         "reporter",
         "partner",
         "flow",
