@@ -35,6 +35,26 @@ def product_growth(panel: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR)
     )
 
 
+def with_product_growth(panel: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> DataFrame:
+    """Panel rows with their chapter's ``import_growth`` and ``export_growth``.
+
+    The same values as ``product_growth``, attached by a window over each
+    pair's chapter (a partition holds one row per year) instead of a join
+    of the panel with its own aggregate.
+    """
+    w = Window.partitionBy(*PAIR, "chapter")
+    rest = [c for c in panel.columns if c not in (*PAIR, "chapter")]
+    ends = {
+        name: as_amount(F.sum(F.when(F.col("year") == year, F.col(col))).over(w))
+        for name, col, year in (("m0", "imports", y0), ("m1", "imports", y1), ("x0", "exports", y0), ("x1", "exports", y1))
+    }
+    return panel.select(
+        *PAIR, "chapter", *rest,
+        growth_pct(ends["m0"], ends["m1"]).alias("import_growth"),
+        growth_pct(ends["x0"], ends["x1"]).alias("export_growth"),
+    )
+
+
 def total_cagr(panel: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> DataFrame:
     """Compound annual growth of each pair's total imports and exports."""
     n = y1 - y0

@@ -106,10 +106,8 @@ def report_bundle_tables(panel: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_
     Full panel with per-chapter growth, sector analysis, top imports, top
     balances and the dependency index.
     """
-    growth_rows = growth.product_growth(panel, y0, y1)
-    full = panel.join(growth_rows, ["reporter", "partner", "chapter"], "left")
     return {
-        "full_data": full,
+        "full_data": growth.with_product_growth(panel, y0, y1),
         "sector_analysis": balance.sector_summary(panel, y0, y1),
         "top10_imports": ranking.top_import_products(panel, y1),
         "top10_surplus": ranking.top_surplus_products(panel, y1),
