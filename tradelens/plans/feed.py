@@ -50,6 +50,10 @@ def total_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.total_row_check(read_feed(spark, data_dir))
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.revision_impact(read_feed(spark, data_dir))
+
+
 def bilateral_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.bilateral_alignment(current_flows(spark, data_dir))
 

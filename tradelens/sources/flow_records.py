@@ -215,3 +215,34 @@ def total_row_check(records: DataFrame) -> DataFrame:
         product_sum.alias("product_sum"),
         (F.col("reported_total") - product_sum).cast("decimal(38,3)").alias("difference"),
     )
+
+
+def revision_impact(records: DataFrame) -> DataFrame:
+    """How much revisions moved each reporter's bilateral totals.
+
+    Per reporter, direction and year: the sum of bilateral figures as first
+    released (lowest revision, then earliest arrival, then lowest record
+    id) and as currently held, the change, and how many figures have a
+    current row other than their first release. One aggregate per figure
+    finds both rows (copies combine before the shuffle), a second one per
+    reporter, direction and year adds them up. World figures are left out,
+    since they would count the same trade twice.
+    """
+    rows = accepted_rows(records).filter(F.col("partner") != WORLD)
+    rank = F.struct(*LATEST_ORDER)
+    figures = rows.groupBy(*FIGURE_KEY).agg(
+        F.min_by(F.col("value"), rank).alias("first_value"),
+        F.max_by(F.col("value"), rank).alias("current_value"),
+        (F.min(rank) != F.max(rank)).alias("revised"),
+    )
+    sums = figures.groupBy("reporter", "flow", "year").agg(
+        F.sum("first_value").cast("decimal(38,3)").alias("first_release"),
+        F.sum("current_value").cast("decimal(38,3)").alias("current"),
+        F.count(F.lit(1)).alias("figures"),
+        F.count_if(F.col("revised")).alias("revised_figures"),
+    )
+    return sums.select(
+        "reporter", "flow", "year", "first_release", "current",
+        (F.col("current") - F.col("first_release")).cast("decimal(38,3)").alias("change"),
+        "figures", "revised_figures",
+    )
