@@ -213,3 +213,34 @@ def file_panel(report_rows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR
     )
     long = long.withColumn("balance", (F.col("exports") - F.col("imports")).cast(SUM_TYPE))
     return classify(long).select(*FILE_PANEL_COLUMNS)
+
+
+def mirror_gap(flows: DataFrame) -> DataFrame:
+    """Declared imports against the partner's declared exports (mirror figures).
+
+    Per importer, exporter, chapter and year: what the importer reports
+    buying from the exporter and what the exporter reports selling to it,
+    the gap, and the gap's share of the two together (0 when both are 0).
+    Figures are taken as held in the feed. An imports row is keyed by
+    (reporter, partner), an exports row by (partner, reporter), so one
+    aggregation lines up both declarations without a join; the flags tell
+    whether each side reported at all.
+    """
+    bil = flows.filter(F.col("partner") != WORLD)
+    is_m = F.col("flow") == "M"
+    importer = F.when(is_m, F.col("reporter")).otherwise(F.col("partner"))
+    exporter = F.when(is_m, F.col("partner")).otherwise(F.col("reporter"))
+    g = bil.groupBy(importer.alias("importer"), exporter.alias("exporter"), "chapter", "year").agg(
+        as_amount(F.sum(F.when(is_m, F.col("value")))).alias("declared_imports"),
+        as_amount(F.sum(F.when(~is_m, F.col("value")))).alias("mirror_exports"),
+        (F.count_if(is_m) > 0).alias("import_reported"),
+        (F.count_if(~is_m) > 0).alias("export_reported"),
+    )
+    m, x = F.col("declared_imports"), F.col("mirror_exports")
+    both = (m + x).cast("double")
+    return g.select(
+        "importer", "exporter", "chapter", "year", "declared_imports", "mirror_exports",
+        (m - x).cast(SUM_TYPE).alias("gap"),
+        F.when(both > 0, F.abs((m - x).cast("double")) / both * 100.0).otherwise(0.0).alias("gap_share"),
+        "import_reported", "export_reported",
+    )

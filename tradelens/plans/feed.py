@@ -58,6 +58,10 @@ def bilateral_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.bilateral_alignment(current_flows(spark, data_dir))
 
 
+def mirror_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel_ops.mirror_gap(current_flows(spark, data_dir))
+
+
 def world_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.world_series(current_flows(spark, data_dir))
 
