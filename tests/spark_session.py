@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def make_session() -> SparkSession:
+    # Python workers import the library too.
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
     builder = (
         SparkSession.builder.master("local[8]")
         .appName("tradelens-tests")
