@@ -26,6 +26,8 @@ from tradelens.llm.words import text_batches
 from tradelens.sources.tables import read_table
 
 TRIGGER = 20
+#: Parsing takes about a hundred times this memory.
+BATCH_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
 WHOLE, CONTESTED = 1, 2
@@ -108,7 +110,7 @@ def texts_of(batch: pa.RecordBatch) -> list[bytes]:
 def parsed(documents: DataFrame, length: int, buckets: int) -> DataFrame:
     """Phrases of each batch of documents by bucket of their triggers, as packed arrays."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, "text", 4 << 20):
+        for batch in text_batches(batches, "text", BATCH_BYTES):
             found = parse(texts_of(batch), length)
             bucket = bucket_of(found.trigger, buckets)
             order = np.argsort(bucket, kind="stable")
@@ -130,8 +132,16 @@ def parsed(documents: DataFrame, length: int, buckets: int) -> DataFrame:
                                       "triggers binary, phrases binary")
 
 
-def judge_phrases(bucket: pa.Table) -> pa.Table:
-    """Mark phrases that an earlier document has whole, and those that share a trigger with another one's."""
+def place_of(doc_id: np.ndarray, text_hash: np.ndarray, places: int) -> np.ndarray:
+    """Group of documents that are looked at together."""
+    return (doc_id ^ text_hash) % places
+
+
+def judge_phrases(bucket: pa.Table, places: int) -> pa.Table:
+    """Mark phrases that an earlier document has whole, and those that share a trigger with another one's.
+
+    Returns the marks of all documents with any, packed by place.
+    """
     def column(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(bucket.column(name).to_pylist()), kind)
 
@@ -151,48 +161,62 @@ def judge_phrases(bucket: pa.Table) -> pa.Table:
     marks[order] = np.where(known, WHOLE, CONTESTED * contested[np.cumsum(new_trigger) - 1])
     begins = np.cumsum(counts, dtype=np.int64) - counts
     some = np.flatnonzero(np.add.reduceat(marks, begins, dtype=np.int64))
+    text_hashes = column("text_hashes", np.int64)
+    place = place_of(doc_ids[some], text_hashes[some], places)
+    some, place = some[np.argsort(place, kind="stable")], np.sort(place)
+    sizes = counts[some].astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    marks = marks[np.arange(ends[-1]) + np.repeat(begins[some] - ends[:-1], sizes)]
+    filled, first = np.unique(place, return_index=True)
+    parts = [(slice(a, b), slice(ends[a], ends[b])) for a, b in zip(first, [*first[1:], len(some)])]
     return pa.table({
-        "doc_id": doc_ids[some], "text_hash": column("text_hashes", np.int64)[some],
-        "bucket": np.full(len(some), bucket.column("bucket")[0].as_py()),
-        "marks": pa.array([marks[b:b + n].tobytes() for b, n in zip(begins[some].tolist(), counts[some].tolist())], pa.binary())})
-
-
-def apply_marks(marked: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Of documents with their marks: spans known to be repeated, and the text of contested phrases."""
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, "text", 4 << 20):
-            found = parse(texts_of(batch), length)
-            key = found.row * buckets + bucket_of(found.trigger, buckets)
-            order = np.argsort(key, kind="stable")
-            parts = batch.column("parts")
-            numbers = np.repeat(np.arange(batch.num_rows), np.diff(parts.offsets.to_numpy()))
-            parts = parts.flatten()
-            texts = parts.field("marks").to_pylist()
-            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            place = np.searchsorted(key[order], numbers * buckets + parts.field("bucket").to_numpy())
-            place = np.repeat(place - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-            marks = np.zeros(len(key), np.uint8)
-            marks[order[place]] = np.frombuffer(b"".join(texts), np.uint8)
-            ids, hashes = (batch.column(c).to_numpy() for c in ("doc_id", "text_hash"))
-            first = np.concatenate([[0], np.cumsum([len(t) for t in texts_of(batch)])])
-            whole, open_ = np.flatnonzero(marks == WHOLE), np.flatnonzero(marks == CONTESTED)
-            cuts = np.searchsorted(found.row[whole], np.arange(batch.num_rows + 1))
-            rows = []
-            for i in np.flatnonzero(np.diff(cuts)).tolist():
-                mine = whole[cuts[i]:cuts[i + 1]]
-                begin = found.start[mine] - first[i]
-                spans = merged(begin, begin + found.passages[mine] + length - 1)
-                rows.append((ids[i], hashes[i], np.stack(spans, axis=1).tobytes(), None, None, None))
-            data = found.data.tobytes()
-            for i, start, size, trigger in zip(found.row[open_].tolist(), found.start[open_].tolist(),
-                                               found.passages[open_].tolist(), found.trigger[open_].view(np.int64).tolist()):
-                rows.append((ids[i], hashes[i], None, trigger, start - first[i], data[start:start + size + length - 1]))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.binary()])],
-                    ["doc_id", "text_hash", "spans", "trigger", "start", "phrase"])
-
-    return marked.mapInArrow(apply, "doc_id long, text_hash long, spans binary, trigger long, start long, phrase binary")
+        "place": filled, "bucket": np.full(len(filled), bucket.column("bucket")[0].as_py()),
+        "doc_ids": pa.array([doc_ids[some[docs]].tobytes() for docs, _ in parts], pa.binary()),
+        "text_hashes": pa.array([text_hashes[some[docs]].tobytes() for docs, _ in parts], pa.binary()),
+        "counts": pa.array([sizes[docs].tobytes() for docs, _ in parts], pa.binary()),
+        "marks": pa.array([marks[phrases].tobytes() for _, phrases in parts], pa.binary())})
+
+
+def apply_marks(documents: pa.Table, marked: pa.Table, length: int, buckets: int) -> pa.Table:
+    """Of documents of one place: spans known to be repeated, and the text of contested phrases."""
+    notes: dict[tuple[int, int], dict[int, bytes]] = {}
+    for bucket, *packed, marks in zip(*(marked.column(c).to_pylist() for c in ("bucket", "doc_ids", "text_hashes", "counts", "marks"))):
+        at = 0
+        for doc_id, text_hash, count in zip(*(np.frombuffer(x, np.int64).tolist() for x in packed)):
+            notes.setdefault((doc_id, text_hash), {})[bucket] = marks[at:at + count]
+            at += count
+    rows = []
+    for batch in text_batches(iter(documents.to_batches()), "text", BATCH_BYTES):
+        texts = {}
+        for doc_id, text_hash, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_hash")), texts_of(batch)):
+            if (doc_id, text_hash) in notes:
+                texts[doc_id, text_hash] = text
+        own = [notes.pop(key) for key in texts]
+        found = parse([*texts.values()], length)
+        key = found.row * buckets + bucket_of(found.trigger, buckets)
+        order = np.argsort(key, kind="stable")
+        marks, ordered = np.zeros(len(key), np.uint8), key[order]
+        keys = np.array([i * buckets + bucket for i, mine in enumerate(own) for bucket in mine], np.int64)
+        parts = [part for mine in own for part in mine.values()]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        at = np.repeat(np.searchsorted(ordered, keys) - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        marks[order[at]] = np.frombuffer(b"".join(parts), np.uint8)
+        first = np.concatenate([[0], np.cumsum([*map(len, texts.values())])]).astype(np.int64)
+        names = [*texts]
+        whole, open_ = np.flatnonzero(marks == WHOLE), np.flatnonzero(marks == CONTESTED)
+        cuts = np.searchsorted(found.row[whole], np.arange(len(names) + 1))
+        for i in np.flatnonzero(np.diff(cuts)).tolist():
+            mine = whole[cuts[i]:cuts[i + 1]]
+            begin = found.start[mine] - first[i]
+            spans = merged(begin, begin + found.passages[mine] + length - 1)
+            rows.append((*names[i], np.stack(spans, axis=1).tobytes(), None, None, None))
+        data = found.data.tobytes()
+        for i, start, size, trigger in zip(found.row[open_].tolist(), found.start[open_].tolist(),
+                                           found.passages[open_].tolist(), found.trigger[open_].view(np.int64).tolist()):
+            rows.append((*names[i], None, trigger, start - int(first[i]), data[start:start + size + length - 1]))
+    columns = ["doc_id", "text_hash", "spans", "trigger", "start", "phrase"]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.binary()]
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)], columns)
 
 
 def sort_suffixes(dictionary: pa.Table, length: int) -> pa.Table:
@@ -223,7 +247,8 @@ def sort_suffixes(dictionary: pa.Table, length: int) -> pa.Table:
                      "spans": pa.array([span.tobytes() for span in spans], pa.binary())})
 
 
-def remove_repeats(documents: DataFrame, length: int = 50, bucket_bytes: int = 16 << 20) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 50, bucket_bytes: int = 16 << 20,
+                   place_bytes: int = 8 << 20) -> DataFrame:
     """Find every byte of a text inside ``length`` bytes that a document with a smaller doc_id also holds.
 
     ``documents`` has doc_id and text. Returns doc_id, text as UTF-8 bytes,
@@ -234,13 +259,16 @@ def remove_repeats(documents: DataFrame, length: int = 50, bucket_bytes: int = 1
     documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
                                  F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, math.ceil(size / bucket_bytes))
+    buckets, places = max(1, math.ceil(size / bucket_bytes)), max(1, math.ceil(size / place_bytes))
     key = ["doc_id", "text_hash"]
 
     marks = stored(parsed(documents, length, buckets).groupBy("bucket").applyInArrow(
-        judge_phrases, "doc_id long, text_hash long, bucket long, marks binary"), "phrase-marks")
-    parts = marks.distinct().groupBy(*key).agg(F.collect_list(F.struct("bucket", "marks")).alias("parts"))
-    applied = stored(apply_marks(documents.dropDuplicates(key).join(parts, key), length, buckets), "repeated-phrases")
+        lambda bucket: judge_phrases(bucket, places),
+        "place long, bucket long, doc_ids binary, text_hashes binary, counts binary, marks binary"), "phrase-marks")
+    placed = documents.withColumn("place", F.pmod(F.col("doc_id").bitwiseXOR(F.col("text_hash")), F.lit(places)))
+    applied = stored(placed.groupBy("place").cogroup(marks.groupBy("place")).applyInArrow(
+        lambda some, marked: apply_marks(some, marked, length, buckets),
+        "doc_id long, text_hash long, spans binary, trigger long, start long, phrase binary"), "repeated-phrases")
     windows = (applied.where("phrase is not null").withColumn("bucket", F.pmod("trigger", F.lit(buckets)))
                .groupBy("bucket").applyInArrow(lambda rows: sort_suffixes(rows, length),
                                                "doc_id long, text_hash long, spans binary"))

@@ -68,7 +68,7 @@ def split_words(texts: pa.Array, table: bytes) -> WordBatch:
     return WordBatch(codes, starts - starts[0], words)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most about ``max_bytes`` of text, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
