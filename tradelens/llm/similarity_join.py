@@ -137,14 +137,17 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     signed = stored(signatures(documents, size, percent), "signatures")
     sets = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     need = F.expr(f"ceil({percent} * (a.shingles + b.shingles) / {100 + percent}D - 1e-9)")
+    # A common shingle lies in both prefixes or behind the one that ends first in the order.
+    behind = F.expr("greatest(a.shingles - a.length, b.shingles - b.length)")
 
     # Prefix shingles that two sets or more hold. The others count against a set's overlap with any other.
-    chosen = (signed.groupBy("set_id").agg(F.max(F.struct("shingles", "matches", "prefix")).alias("s"))
-              .where("set_id is not null").select("set_id", "s.*"))
-    tokens = chosen.select("set_id", "shingles", "matches", F.size("prefix").alias("length"), F.explode("prefix").alias("token"))
-    common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    held = stored(tokens.join(common.select("token"), "token"), "shared-shingles")
-    overlap = held.groupBy("set_id").agg((F.max("shingles") - F.max("length") + F.count(F.lit(1))).alias("most"))
+    tokens = signed.select("set_id", "shingles", "matches", F.size("prefix").alias("length"), F.explode("prefix").alias("token"))
+    common = tokens.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
+    held = stored(tokens.join(common.select("token"), "token").distinct(), "shared-shingles")
+    overlap = held.groupBy("set_id").agg(
+        (F.max("shingles") - F.max("length") + F.count(F.lit(1))).alias("most"), F.count(F.lit(1)).alias("held"),
+        *(F.bit_or(F.expr(f"if(token >> 6 & 3 = {part}, shiftleft(1L, int(token & 63)), 0L)")).alias(f"marks{part}")
+          for part in range(4)))
     held = stored(held.join(overlap, "set_id").where(f"100 * most >= {percent} * shingles"), "possible-copies")
 
     # Whole sets of documents that may have a near copy.
@@ -181,11 +184,15 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
         "component", F.coalesce("component", "set_id"))
     apart = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = stored(placed.join(apart.where("low <> high").select("token"), "token"), "still-apart")
+    # Each mark that one prefix has and the other lacks is a shingle that they don't share.
+    lacking = [" + ".join(f"bit_count({x}.marks{part} & ~{y}.marks{part})" for part in range(4)) for x, y in ("ab", "ba")]
+    met = F.least(F.col("a.held") - F.expr(lacking[0]), F.col("b.held") - F.expr(lacking[1]))
     rest = (placed.alias("a").join(placed.alias("b"), "token")
-            .where("a.set_id < b.set_id and a.component <> b.component").where(need <= F.least("a.most", "b.most"))
+            .where("a.set_id < b.set_id and a.component <> b.component")
+            .where((need <= F.least("a.most", "b.most")) & (need <= behind + met))
             .groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-            .agg(F.count(F.lit(1)).alias("met"), F.min(F.least("a.matches", "b.matches")).alias("matches"))
-            .where("met >= matches"))
+            .agg(F.count(F.lit(1)).alias("met"), F.max(F.greatest(F.least("a.matches", "b.matches"), need - behind)).alias("needed"))
+            .where("met >= needed"))
     groups = connected_components(links.union(similar(rest)))
 
     # Back from sets to documents.
