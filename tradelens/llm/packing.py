@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -21,43 +22,63 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tradelens.llm.words import text_batches
+from tradelens.llm.words import BY_WHITE_SPACE, split_words, text_batches
 from tradelens.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
-#: White space for Python's str.split(), but part of a word for the tokenizer.
-UNLIKE_SPACE = set("\x1c\x1d\x1e\x1f")
+#: Letters whose lower case depends on their neighbours or has two characters.
+CASED_IN_CONTEXT = set("\u03a3\u0130")
+#: The tokenizer writes bytes that have no visible Latin-1 character as the characters from 256 on.
+BYTE_LETTERS = dict(zip((b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)), range(256, 512)))
 
 
-class ChunkEncoder:
-    """Token ids of whole texts by a tokenizer that never joins text across white space.
+class TextEncoder:
+    """Token ids of whole texts by a tokenizer that ignores case and never joins text across white space.
 
-    Ids of a run of characters between white space are kept, as most runs
-    come again; ``keep`` bounds how many.
+    Each distinct run of characters between white space is encoded once per
+    batch; ``keep`` bounds how many are kept for later batches. Words go
+    straight to the tokenizer's merges, as nothing in them needs to be cut or
+    replaced.
     """
 
-    def __init__(self, path: str, keep: int = 300_000):
+    def __init__(self, path: str, keep: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
+        self.bytes = [number.to_bytes(4, "little") for number in range(self.tokenizer.get_vocab_size())]
         self.keep = keep
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        for text in texts:
-            if UNLIKE_SPACE.isdisjoint(text):
-                chunks = text.split()
-                new = list(set(chunks).difference(self.known))
-                if len(self.known) + len(new) > self.keep:
-                    self.known, new = {}, list(set(chunks))
-                self.known.update(zip(new, self._ids(new)))
-                yield b"".join(map(self.known.__getitem__, chunks))
-            else:
-                yield self._ids([text])[0]
+    def _ids(self, text: str) -> bytes:
+        return b"".join([self.bytes[x] for x in self.tokenizer.encode(text, add_special_tokens=False).ids])
+
+    def _word(self, word: str) -> bytes:
+        if not word.isascii():
+            if not CASED_IN_CONTEXT.isdisjoint(word) or not is_normalized("NFC", word):
+                return self._ids(word)
+            word = word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+        return b"".join([self.bytes[token.id] for token in self.merge(word)])
+
+    def _run(self, run: str) -> bytes:
+        if run.isalpha():
+            return self._word(run)
+        if run and run[-1] in ",.;:!?" and run[:-1].isalpha():
+            return (self.known.get(run[:-1]) or self._word(run[:-1])) + self._ids(run[-1])
+        return self._ids(run)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, and where each text's ids start (and the last one's end)."""
+        batch = split_words(texts, BY_WHITE_SPACE)
+        runs = batch.words.to_pylist()
+        found = [self.known.get(run) or self._run(run) for run in runs]
+        if len(self.known) > self.keep:
+            self.known = {}
+        self.known.update(zip(runs, found))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        first, length = (np.cumsum(sizes) - sizes)[batch.codes], sizes[batch.codes]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], length)
+        return np.frombuffer(b"".join(found), "<u4")[at], ends[batch.starts]
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str, longest: int = 4096) -> DataFrame:
@@ -71,17 +92,18 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, longest: int = 4
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = TextEncoder(tokenizer_path)
         for batch in text_batches(batches, "text", 4 << 20):
             rows = []
-            texts = pc.fill_null(batch.column("text"), "").to_pylist()
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
-                ids += end
-                tokens = len(ids) // 4
+            ids, starts = encoder.encode(batch.column("text"))
+            ids, starts = ids.tobytes(), starts.tolist()
+            for doc_id, first, last in zip(batch.column("doc_id").to_pylist(), starts, starts[1:]):
+                tokens = last - first + 1
                 for start in range(0, tokens, longest):
                     length = min(longest, tokens - start)
+                    piece = ids[4 * (first + start):4 * min(first + start + length, last)]
                     rows.append((doc_id, start, length, tokens, length - (start == 0),
-                                 ids[4 * start:4 * (start + length)]))
+                                 piece + end if start + length == tokens else piece))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] * 5 + [pa.binary()])],
                 ["doc_id", "start", "length", "doc_tokens", "loss_tokens", "ids"])
