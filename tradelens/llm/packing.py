@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -81,6 +82,12 @@ class TextEncoder:
         return np.frombuffer(b"".join(found), "<u4")[at], ends[batch.starts]
 
 
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this Python process, which keeps what earlier tasks have encoded."""
+    return TextEncoder(path)
+
+
 def encode_documents(documents: DataFrame, tokenizer_path: str, longest: int = 4096) -> DataFrame:
     """Pieces of at most ``longest`` token ids of every document.
 
@@ -92,7 +99,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, longest: int = 4
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         for batch in text_batches(batches, "text", 4 << 20):
             rows = []
             ids, starts = encoder.encode(batch.column("text"))
@@ -176,7 +183,7 @@ def pack_examples(examples: DataFrame, buckets: int, max_tokens: int = 4096, max
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, max_tokens: int = 4096,
-                   bucket_bytes: int = 8 << 20) -> DataFrame:
+                   bucket_bytes: int = 4 << 20) -> DataFrame:
     """Encode documents, cut the long ones and pack all pieces; one row per piece with its ids."""
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     pieces = encode_documents(documents, tokenizer_path, max_tokens)
