@@ -135,23 +135,26 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     signed = stored(signatures(documents, size, percent), "signatures")
-    sets = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    sets = signed.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.max("shingles").alias("shingles"), F.max("matches").alias("matches"))
     need = F.expr(f"ceil({percent} * (a.shingles + b.shingles) / {100 + percent}D - 1e-9)")
     # A common shingle lies in both prefixes or behind the one that ends first in the order.
     behind = F.expr("greatest(a.shingles - a.length, b.shingles - b.length)")
 
     # Prefix shingles that two sets or more hold. The others count against a set's overlap with any other.
-    tokens = signed.select("set_id", "shingles", "matches", F.size("prefix").alias("length"), F.explode("prefix").alias("token"))
+    tokens = signed.select("set_id", F.explode("prefix").alias("token"))
     common = tokens.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
     held = stored(tokens.join(common.select("token"), "token").distinct(), "shared-shingles")
+    length = F.expr(f"shingles - ({percent} * shingles + 99) div 100 + matches")
     overlap = held.groupBy("set_id").agg(
-        (F.max("shingles") - F.max("length") + F.count(F.lit(1))).alias("most"), F.count(F.lit(1)).alias("held"),
+        F.count(F.lit(1)).alias("held"),
         *(F.bit_or(F.expr(f"if(token >> 6 & 3 = {part}, shiftleft(1L, int(token & 63)), 0L)")).alias(f"marks{part}")
-          for part in range(4)))
+          for part in range(4)),
+    ).join(sets.drop("first_id"), "set_id").withColumn("length", length).withColumn("most", F.expr("shingles - length + held"))
     held = stored(held.join(overlap, "set_id").where(f"100 * most >= {percent} * shingles"), "possible-copies")
 
     # Whole sets of documents that may have a near copy.
-    wanted = held.select("set_id").distinct().join(sets, "set_id")
+    wanted = held.select("set_id").distinct().join(sets.select("set_id", "first_id"), "set_id")
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, "text"):
@@ -196,7 +199,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     groups = connected_components(links.union(similar(rest)))
 
     # Back from sets to documents.
-    placed = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    placed = sets.select("set_id", "first_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = placed.join(smallest, "component").select("set_id", "component_id")
