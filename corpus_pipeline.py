@@ -21,8 +21,7 @@ from tradelens.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are more likely harmless than toxic, as learned from the labelled ones."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = learn_severity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_severity(docs, read_table(spark, sf_dir, "labels"))
     return grade_toxicity(docs, model).where("not toxic").select(docs.columns)
 
 

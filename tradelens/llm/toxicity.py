@@ -49,7 +49,8 @@ def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.
 def copy_weights(rows: np.ndarray, features: np.ndarray, texts: int) -> np.ndarray:
     """Weight of each text such that a text and its near copies together count about once.
 
-    Near copies mostly share the smallest of their features' scrambled hashes.
+    Near copies mostly share the smallest of their features' scrambled hashes;
+    ``features`` should leave out those that many texts hold.
     """
     smallest = np.full(texts, np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(smallest, rows, features.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -99,20 +100,25 @@ def fit_ordinal(rows: np.ndarray, features: np.ndarray, count: int, grades: np.n
     return parameters[:count], thresholds(parameters)
 
 
-def learn_severity(labelled: DataFrame, per_label: int = 3000, least_texts: int = 5) -> DataFrame:
-    """Fit on ``labelled`` (doc_id, text, toxic), where toxic is 0 or 1.
+def learn_severity(documents: DataFrame, labels: DataFrame, per_label: int = 3000, least_texts: int = 5) -> DataFrame:
+    """Fit on the ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) marks as toxic, 1, or not, 0.
 
     Learns from ``per_label`` texts of each label at most, chosen by a hash of doc_id.
-
     Returns one row with features (hashes that ``least_texts`` toxic texts or
     more hold, and few others), their weights and the thresholds, or none
     without usable labels.
     """
     def fit(sample: pa.Table) -> pa.Table:
         toxic = sample.column("toxic").to_numpy().astype(np.int64)
-        rows, features = text_features(sample.column("text").combine_chunks())
-        weight = copy_weights(rows, features, len(toxic))
-        kinds, places = np.unique(features, return_inverse=True)
+        parts, before = [], 0
+        for batch in text_batches(iter(sample.to_batches()), "text", 4 << 20):
+            rows, features = text_features(batch.column("text"))
+            parts.append((rows + before, features))
+            before += batch.num_rows
+        rows, features = (np.concatenate(part) for part in zip(*parts))
+        kinds, places, texts = np.unique(features, return_inverse=True, return_counts=True)
+        rare = (texts <= max(20, len(toxic) // 50))[places]
+        weight = copy_weights(rows[rare], features[rare], len(toxic))
         kept = telltale_features(toxic, weight, rows, places, len(kinds), least_texts)
         used, place = kept[places], np.cumsum(kept) - 1
         rows, places = rows[used], place[places[used]]
@@ -121,9 +127,9 @@ def learn_severity(labelled: DataFrame, per_label: int = 3000, least_texts: int
         return pa.table({"features": [kinds[kept]], "weights": [weights], "thresholds": [thresholds]})
 
     place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = labelled.where("toxic in (0, 1)").select("doc_id", "toxic", place.alias("place")).where(F.col("place") <= per_label)
-    return (labelled.join(F.broadcast(rows.select("doc_id", "toxic").distinct()), ["doc_id", "toxic"], "left_semi")
-            .select("text", "toxic").groupBy()
+    usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct().join(documents.select("doc_id"), "doc_id", "left_semi")
+    chosen = usable.withColumn("place", place).where(F.col("place") <= per_label).drop("place")
+    return (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").groupBy()
             .applyInArrow(fit, "features array<long>, weights array<double>, thresholds array<double>"))
 
 
@@ -140,7 +146,7 @@ def grade_toxicity(documents: DataFrame, model: DataFrame) -> DataFrame:
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, weights, thresholds = shared.value
-        for batch in text_batches(batches, "text", 16 << 20):
+        for batch in text_batches(batches, "text", 4 << 20):
             rows, found = text_features(batch.column("text"), features)
             score = np.bincount(rows, weights[found] if len(found) else None, batch.num_rows)
             above = logistic(score[:, None] - thresholds)
@@ -152,12 +158,7 @@ def grade_toxicity(documents: DataFrame, model: DataFrame) -> DataFrame:
     return documents.mapInArrow(grade, schema)
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(
-        read_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
-
-
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of every document, learned from the labelled ones."""
-    model = learn_severity(labelled_documents(spark, data_dir))
-    return grade_toxicity(read_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return grade_toxicity(documents, learn_severity(documents, read_table(spark, data_dir, "labels"))).drop("text")
