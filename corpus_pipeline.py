@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.llm.decontamination import find_passages, without_passages
+from tradelens.llm.decontamination import without_passages
 from tradelens.llm.packing import pack_documents
 from tradelens.llm.personal_data import mask_personal_data
 from tradelens.llm.similarity_join import similar_documents
@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of the benchmark out of the texts; a text that is nothing else goes."""
-    return without_passages(find_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    return without_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

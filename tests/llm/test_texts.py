@@ -66,7 +66,7 @@ def test_passages_are_found_and_cut(spark):
     marked = find_passages(documents(spark, texts), benchmark)
     hits = {r.doc_id: r["items"] for r in marked.collect() if r["items"]}
     assert hits == {3: ["2"], len(ODD): ["1"], len(ODD) + 1: ["1"]}
-    left = {r.doc_id: r.text for r in without_passages(marked).collect()}
+    left = {r.doc_id: r.text for r in without_passages(documents(spark, texts), benchmark).collect()}
     assert re.fullmatch(r"Before it\W+after it", left[len(ODD)]) and 3 not in left and left[5] == texts[5]
 
 

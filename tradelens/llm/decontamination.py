@@ -205,8 +205,22 @@ def mark_shard(batch: pa.RecordBatch, phrases: Phrases) -> pa.RecordBatch:
                                       batch.schema.names)
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
-                  block_bytes: int = 16 << 20) -> DataFrame:
+def cut_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Cut the marked spans out of the texts."""
+    texts = batch.column("text").to_pylist()
+    for i, spans in enumerate(batch.column("spans").to_pylist()):
+        if spans:
+            text = texts[i].encode()
+            words = [m.span() for m in WORD.finditer(text)]
+            ends = [0, *(words[s["end"] - 1][1] for s in spans)]
+            begins = [*(words[s["first"]][0] for s in spans), len(text)]
+            texts[i] = b"".join(text[a:b] for a, b in zip(ends, begins)).decode()
+    column = batch.schema.get_field_index("text")
+    return batch.set_column(column, batch.schema.field(column), pa.array(texts, batch.schema.field(column).type))
+
+
+def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 16 << 20,
+                  cut: bool = False) -> DataFrame:
     """Mark every word of ``documents`` inside a phrase of ``benchmark``.
 
     ``benchmark`` has item_id and text. Its phrases go to every task, in
@@ -214,7 +228,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     another pass over the documents. Adds n_words, spans (merged hit words as
     first and end, which is exclusive) and items (ids, as strings, whose
     phrases occur); input columns of these names are replaced. Null and empty
-    texts have no words; an item without id marks words but is not listed.
+    texts have no words; an item without id marks words but is not listed. With
+    ``cut`` the texts come back without the marked spans.
     """
     marked = documents.drop("n_words", "spans", "items").withColumns({
         "n_words": F.lit(0).cast("long"), "spans": F.lit(None).cast("array<struct<first:long,end:long>>"),
@@ -226,9 +241,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
         phrases = phrases_of([tuple(r) for r in rows.select(F.col("item_id").cast("string"), "text").collect()], window)
         shared = marked.sparkSession.sparkContext.broadcast(phrases)
 
-        def mark(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def mark(batches: Iterator[pa.RecordBatch], shared=shared, last=block == blocks - 1) -> Iterator[pa.RecordBatch]:
             for batch in text_batches(batches, "text", 16 << 20):
-                yield mark_shard(batch, shared.value)
+                batch = mark_shard(batch, shared.value)
+                yield cut_spans(batch) if cut and last else batch
 
         marked = marked.mapInArrow(mark, schema)
         if block < blocks - 1:
@@ -236,24 +252,11 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     return marked
 
 
-def without_passages(marked: DataFrame) -> DataFrame:
-    """Cut the marked spans out of the texts; texts with no word left go."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column("spans").to_pylist()):
-                if spans:
-                    text = texts[i].encode()
-                    words = [m.span() for m in WORD.finditer(text)]
-                    ends = [0, *(words[s["end"] - 1][1] for s in spans)]
-                    begins = [*(words[s["first"]][0] for s in spans), len(text)]
-                    texts[i] = b"".join(text[a:b] for a, b in zip(ends, begins)).decode()
-            column = batch.schema.get_field_index("text")
-            yield batch.set_column(column, batch.schema.field(column), pa.array(texts, batch.schema.field(column).type))
-
+def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Cut the benchmark's passages out of the texts; texts with no word left go, texts that had none stay."""
     hit = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.first)")
-    kept = marked.where((hit == 0) | (hit < F.col("n_words")))
-    return kept.mapInArrow(cut, marked.schema).drop("n_words", "spans", "items")
+    marked = find_passages(documents, benchmark, cut=True)
+    return marked.where((hit == 0) | (hit < F.col("n_words"))).drop("n_words", "spans", "items")
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.
         kept = feature >= 0
         pairs.append(np.unique(rows[kept] << 32 | feature[kept]))
     pairs = np.unique(np.concatenate(pairs))
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    return (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.uint32)
 
 
 def copy_weights(rows: np.ndarray, features: np.ndarray, texts: int) -> np.ndarray:
@@ -116,6 +116,7 @@ def learn_severity(documents: DataFrame, labels: DataFrame, per_label: int = 300
             parts.append((rows + before, features))
             before += batch.num_rows
         rows, features = (np.concatenate(part) for part in zip(*parts))
+        del parts
         kinds, places, texts = np.unique(features, return_inverse=True, return_counts=True)
         rare = (texts <= max(20, len(toxic) // 50))[places]
         weight = copy_weights(rows[rare], features[rare], len(toxic))
@@ -124,7 +125,7 @@ def learn_severity(documents: DataFrame, labels: DataFrame, per_label: int = 300
         rows, places = rows[used], place[places[used]]
         grades = severity_grades(toxic, rows)
         weights, thresholds = fit_ordinal(rows, places, int(kept.sum()), grades, weight)
-        return pa.table({"features": [kinds[kept]], "weights": [weights], "thresholds": [thresholds]})
+        return pa.table({"features": [kinds[kept].astype(np.int64)], "weights": [weights], "thresholds": [thresholds]})
 
     place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
     usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct().join(documents.select("doc_id"), "doc_id", "left_semi")
