@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from feed_rows import feed, row
 from tradelens.operators.panel import mirror_gap
-from tradelens.sources.flow_records import clean_flow_records
+from tradelens.sources.flow_records import FEED_SCHEMA, clean_flow_records, declared_figures
 
 
 def brute_force(flows):
@@ -41,12 +41,23 @@ def test_matches_brute_force(spark):
     for r in mirror_gap(flows).collect():
         got[(r.importer, r.exporter, r.chapter, r.year)] = [r.declared_imports, r.mirror_exports,
                                                            r.import_reported, r.export_reported]
+        if not (r.import_reported and r.export_reported):
+            assert r.gap is None and r.gap_share is None
+            continue
         assert r.gap == r.declared_imports - r.mirror_exports
         both = float(r.declared_imports + r.mirror_exports)
         assert r.gap_share == (abs(float(r.gap)) / both * 100.0 if both > 0 else 0.0)
     assert got == expected
 
 
+def test_estimates_are_not_declarations(spark):
+    estimate = list(row("BBB", "AAA", "X", "27", 2023, 100))
+    estimate[FEED_SCHEMA.names.index("is_mirror")] = True
+    rows = declared_figures(feed(spark, [row("AAA", "BBB", "M", "27", 2023, 120), tuple(estimate)]))
+    (got,) = mirror_gap(rows).collect()
+    assert got.import_reported and not got.export_reported and got.gap is None and got.gap_share is None
+
+
 def test_one_pair_by_hand(spark):
     rows = [
         row("AAA", "BBB", "M", "'27", 2023, 120),

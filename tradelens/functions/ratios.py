@@ -21,8 +21,8 @@ def _d(c: Column) -> Column:
 
 
 def smoothed_pct(num: Column, den: Column) -> Column:
-    """``num / (den + 1) * 100``."""
-    return _d(num) / (_d(den) + F.lit(1.0)) * F.lit(100.0)
+    """``num / (den + 1) * 100``, NULL when ``den`` is -1."""
+    return F.try_divide(_d(num), _d(den) + F.lit(1.0)) * F.lit(100.0)
 
 
 def plain_ratio(num: Column, den: Column) -> Column:
@@ -41,8 +41,8 @@ def guarded_ratio(num: Column, den: Column) -> Column:
 
 
 def growth_pct(old: Column, new: Column) -> Column:
-    """Smoothed growth ``(new - old) / (old + 1) * 100``."""
-    return _d(new - old) / (_d(old) + F.lit(1.0)) * F.lit(100.0)
+    """Smoothed growth ``(new - old) / (old + 1) * 100``, NULL when ``old`` is -1."""
+    return F.try_divide(_d(new - old), _d(old) + F.lit(1.0)) * F.lit(100.0)
 
 
 def cagr(start: Column, end: Column, periods: int) -> Column:

@@ -100,16 +100,21 @@ def bilateral_alignment(flows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_Y
     Equivalent to a full outer match of the two directions: a row exists
     when either side has a figure, the absent side is 0. Grouping once by
     the match key gives that result without a join. ``label`` is the
-    smallest label of the imports figures, else of the exports figures.
+    smallest label of the pair's imports figures of the chapter in any of
+    the years, else of its exports figures.
     """
     bil = _in_range(flows, y0, y1).filter(F.col("partner") != WORLD)
     is_m = F.col("flow") == "M"
     is_x = F.col("flow") == "X"
-    return bil.groupBy("reporter", "partner", "chapter", "year").agg(
+    by_year = bil.groupBy("reporter", "partner", "chapter", "year").agg(
         as_amount(F.sum(F.when(is_m, F.col("value")))).alias("imports"),
         as_amount(F.sum(F.when(is_x, F.col("value")))).alias("exports"),
-        F.coalesce(F.min(F.when(is_m, F.col("label"))), F.min(F.when(is_x, F.col("label")))).alias("label"),
+        F.min(F.when(is_m, F.col("label"))).alias("_import_label"),
+        F.min(F.when(is_x, F.col("label"))).alias("_export_label"),
     )
+    chapter = Window.partitionBy("reporter", "partner", "chapter")
+    label = F.coalesce(F.min("_import_label").over(chapter), F.min("_export_label").over(chapter))
+    return by_year.withColumn("label", label).drop("_import_label", "_export_label")
 
 
 def build_panel(flows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> DataFrame:
@@ -221,7 +226,8 @@ def mirror_gap(flows: DataFrame) -> DataFrame:
     Per importer, exporter, chapter and year: what the importer reports
     buying from the exporter and what the exporter reports selling to it,
     the gap, and the gap's share of the two together (0 when both are 0).
-    Figures are taken as held in the feed. An imports row is keyed by
+    Gap and share are null when one side has declared nothing. ``flows``
+    holds declared figures, no estimates. An imports row is keyed by
     (reporter, partner), an exports row by (partner, reporter), so one
     aggregation lines up both declarations without a join; the flags tell
     whether each side reported at all.
@@ -238,9 +244,10 @@ def mirror_gap(flows: DataFrame) -> DataFrame:
     )
     m, x = F.col("declared_imports"), F.col("mirror_exports")
     both = (m + x).cast("double")
+    declared = F.col("import_reported") & F.col("export_reported")
     return g.select(
         "importer", "exporter", "chapter", "year", "declared_imports", "mirror_exports",
-        (m - x).cast(SUM_TYPE).alias("gap"),
-        F.when(both > 0, F.abs((m - x).cast("double")) / both * 100.0).otherwise(0.0).alias("gap_share"),
+        F.when(declared, (m - x).cast(SUM_TYPE)).alias("gap"),
+        F.when(~declared, None).when(both > 0, F.abs((m - x).cast("double")) / both * 100.0).otherwise(0.0).alias("gap_share"),
         "import_reported", "export_reported",
     )

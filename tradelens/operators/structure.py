@@ -45,15 +45,14 @@ def product_share(panel: DataFrame, year: int = LAST_YEAR) -> DataFrame:
 def concentration_sums(year: int) -> list:
     """Aggregates for the HHI of both directions in ``year``.
 
-    Squares are exact decimals, so the index does not depend on the order
-    in which partial sums are combined.
+    Squares are doubles, as those of large figures exceed any decimal.
     """
     in_year = F.col("year") == year
     out = []
     for flow, short in (("imports", "m"), ("exports", "x")):
         v = F.when(in_year, F.col(flow))
         out.append(F.sum(v).cast(SUM_TYPE).alias(f"_{short}_total"))
-        out.append(F.sum(v * v).alias(f"_{short}_sq"))
+        out.append(F.sum(v.cast("double") * v.cast("double")).alias(f"_{short}_sq"))
     return out
 
 

@@ -59,7 +59,7 @@ def bilateral_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mirror_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel_ops.mirror_gap(current_flows(spark, data_dir))
+    return panel_ops.mirror_gap(feed.declared_figures(read_feed(spark, data_dir)))
 
 
 def world_series(spark: SparkSession, data_dir: str) -> DataFrame:

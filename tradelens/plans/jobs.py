@@ -48,7 +48,7 @@ def clean_feed(spark: SparkSession, records: DataFrame, flows_path: str, quarant
 
 def clean_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the feed of ``data_dir`` into the flows table; return its figures."""
-    root = dataset_root(spark, data_dir)
+    root = dataset_root(spark, data_dir, "clean_flow_records")
     flows = clean_feed(
         spark, feed_plans.read_feed(spark, data_dir),
         os.path.join(root, FLOWS_TABLE), os.path.join(root, QUARANTINE_TABLE),
@@ -64,7 +64,7 @@ def write_panel(spark: SparkSession, flows: DataFrame, path: str, y0: int = FIRS
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the panel of every pair from the feed of ``data_dir``."""
-    root = dataset_root(spark, data_dir)
+    root = dataset_root(spark, data_dir, "build_panel")
     return write_panel(spark, feed_plans.current_flows(spark, data_dir), os.path.join(root, PANEL_TABLE))
 
 
@@ -82,7 +82,7 @@ SECTOR_SUMMARY_SCHEMA = T.StructType([
 
 def sector_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sector growth summary of every pair as headed CSV; read it back."""
-    path = os.path.join(dataset_root(spark, data_dir), "sector_summary_csv")
+    path = os.path.join(dataset_root(spark, data_dir, "sector_summary_csv"), "sector_summary_csv")
     write_summary_csv(feed_plans.sector_summary_rows(spark, data_dir), path)
     return read_summary_csv(spark, path, SECTOR_SUMMARY_SCHEMA)
 
@@ -115,8 +115,8 @@ def report_bundle_tables(panel: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_
     }
 
 
-def _panel_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = dataset_root(spark, data_dir)
+def _panel_from_feed(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    root = dataset_root(spark, data_dir, job)
     flows = clean_feed(
         spark, feed_plans.read_feed(spark, data_dir),
         os.path.join(root, FLOWS_TABLE), os.path.join(root, QUARANTINE_TABLE),
@@ -126,8 +126,8 @@ def _panel_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five report tables per reporter to one folder; list them."""
-    panel = _panel_from_feed(spark, data_dir)
-    path = os.path.join(dataset_root(spark, data_dir), "report_bundle")
+    panel = _panel_from_feed(spark, data_dir, "report_bundle")
+    path = os.path.join(dataset_root(spark, data_dir, "report_bundle"), "report_bundle")
     return _manifest(spark, write_report_bundle(report_bundle_tables(panel), path))
 
 
@@ -140,8 +140,8 @@ def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dashboard series) plus the five-table report bundle. Returns the list of
     written tables with their row counts.
     """
-    panel = _panel_from_feed(spark, data_dir)
-    root = dataset_root(spark, data_dir)
+    panel = _panel_from_feed(spark, data_dir, "descriptive_report")
+    root = dataset_root(spark, data_dir, "descriptive_report")
     out = os.path.join(root, "descriptive_report")
     tables = {
         "trade_totals": balance.trade_totals(panel),
@@ -177,8 +177,8 @@ def index_report(spark: SparkSession, data_dir: str) -> DataFrame:
     shares, the key findings with their display text, and the sector
     summary as headed CSV. Returns the list of written tables.
     """
-    panel = _panel_from_feed(spark, data_dir)
-    root = dataset_root(spark, data_dir)
+    panel = _panel_from_feed(spark, data_dir, "index_report")
+    root = dataset_root(spark, data_dir, "index_report")
     out = os.path.join(root, "index_report")
     findings = reports.key_findings(panel)
     tables = {

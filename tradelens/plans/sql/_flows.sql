@@ -23,6 +23,7 @@ feed_norm AS (
         trim(hs_label) AS label,
         revision,
         received_at,
+        is_mirror,
         hs_code AS raw_hs_code,
         flow AS raw_flow,
         value_text
@@ -37,7 +38,7 @@ feed_checked AS (
     FROM feed_norm
 ),
 flows AS (
-    SELECT reporter, partner, flow, code, year, chapter, value, label, revision, received_at, record_id
+    SELECT reporter, partner, flow, code, year, chapter, value, label, revision, received_at, record_id, is_mirror
     FROM feed_checked
     WHERE reason IS NULL AND NOT is_total
     QUALIFY row_number() OVER (

@@ -3,6 +3,8 @@
 SELECT reporter, partner, chapter, year,
     CAST(coalesce(sum(CASE WHEN flow = 'M' THEN value END), 0) AS DECIMAL(38, 3)) AS imports,
     CAST(coalesce(sum(CASE WHEN flow = 'X' THEN value END), 0) AS DECIMAL(38, 3)) AS exports,
-    coalesce(min(CASE WHEN flow = 'M' THEN label END), min(CASE WHEN flow = 'X' THEN label END)) AS label
+    coalesce(min(min(CASE WHEN flow = 'M' THEN label END)) OVER chapters,
+             min(min(CASE WHEN flow = 'X' THEN label END)) OVER chapters) AS label
 FROM flows WHERE partner <> 'WLD' AND year BETWEEN 2021 AND 2024
 GROUP BY reporter, partner, chapter, year
+WINDOW chapters AS (PARTITION BY reporter, partner, chapter)

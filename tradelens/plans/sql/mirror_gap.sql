@@ -5,7 +5,7 @@ WITH keyed AS (
            CASE WHEN flow = 'M' THEN partner ELSE reporter END AS exporter,
            chapter, year, flow, value
     FROM flows
-    WHERE partner <> 'WLD'
+    WHERE partner <> 'WLD' AND NOT coalesce(is_mirror, false)
 ), g AS (
     SELECT importer, exporter, chapter, year,
         CAST(coalesce(sum(CASE WHEN flow = 'M' THEN value END), 0) AS DECIMAL(38, 3)) AS declared_imports,
@@ -16,8 +16,10 @@ WITH keyed AS (
     GROUP BY importer, exporter, chapter, year
 )
 SELECT importer, exporter, chapter, year, declared_imports, mirror_exports,
-    CAST(declared_imports - mirror_exports AS DECIMAL(38, 3)) AS gap,
-    CASE WHEN CAST(declared_imports + mirror_exports AS DOUBLE) > 0
+    CASE WHEN import_reported AND export_reported
+         THEN CAST(declared_imports - mirror_exports AS DECIMAL(38, 3)) END AS gap,
+    CASE WHEN NOT (import_reported AND export_reported) THEN NULL
+         WHEN CAST(declared_imports + mirror_exports AS DOUBLE) > 0
          THEN abs(CAST(declared_imports - mirror_exports AS DOUBLE))
               / CAST(declared_imports + mirror_exports AS DOUBLE) * 100.0
          ELSE 0.0 END AS gap_share,

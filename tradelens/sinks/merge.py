@@ -11,6 +11,8 @@ gives the same table, so a replayed micro-batch is harmless.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def _touched(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
+def quarantine_part(batch_id: int | None) -> int:
+    """The batch's partition of a quarantine; batches without an id get one of their own, below 0."""
+    return -1 - (uuid4().int >> 66) if batch_id is None else batch_id
+
+
 def merge_figures(spark: SparkSession, candidates: DataFrame, flows_path: str) -> None:
     """Merge candidate figure rows (stored-flow columns) into the flows table.
 
@@ -57,7 +64,7 @@ def merge_feed_batch(spark: SparkSession, records: DataFrame, flows_path: str,
     try:
         if quarantine_path is not None:
             rejects = feed.flow_record_rejects(records).select(*feed.REJECT_COLUMNS)
-            write_table(rejects.withColumn("batch_id", F.lit(batch_id or 0).cast("long")),
+            write_table(rejects.withColumn("batch_id", F.lit(quarantine_part(batch_id)).cast("long")),
                         quarantine_path, partition_by=["batch_id"])
         merge_figures(spark, feed.accepted_rows(records), flows_path)
     finally:
@@ -95,7 +102,7 @@ def merge_report_batch(spark: SparkSession, files: DataFrame, rows_path: str, re
     try:
         if quarantine_path is not None:
             rejects = inspected.filter(F.col("reason").isNotNull()).select(*tf.REJECT_COLUMNS)
-            write_table(rejects.withColumn("batch_id", F.lit(batch_id or 0).cast("long")),
+            write_table(rejects.withColumn("batch_id", F.lit(quarantine_part(batch_id)).cast("long")),
                         quarantine_path, partition_by=["batch_id"])
         best = tf.latest_valid(inspected)
         reporters = _touched(best, "reporter")
@@ -110,7 +117,9 @@ def merge_report_batch(spark: SparkSession, files: DataFrame, rows_path: str, re
         new_rows = tf.sum_repeated_codes(tf.report_rows(best, y0, y1)).select(*STORED_REPORT_COLUMNS)
         rows = new_rows
         if old_rows is not None:
-            rows = old_rows.filter(F.col("reporter").isin(reporters)).select(*STORED_REPORT_COLUMNS).unionByName(new_rows)
+            # A batch that comes again brings downloads whose rows are stored already.
+            others = old_rows.filter(F.col("reporter").isin(reporters)).join(best.select("file_id"), "file_id", "left_anti")
+            rows = others.select(*STORED_REPORT_COLUMNS).unionByName(new_rows)
         kept = rows.join(winners.select(*tf.REPORT_KEY, "file_id"), [*tf.REPORT_KEY, "file_id"], "left_semi").checkpoint()
         write_table(winners, reports_path, partition_by=["reporter"])
         write_table(kept, rows_path, partition_by=["reporter"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
@@ -35,10 +36,14 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
-def dataset_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder for the tables derived from one input data folder."""
-    tag = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return os.path.join(work_root(spark), "tradelens", tag)
+def dataset_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Folder for the tables that one job derives from one input data folder.
+
+    Jobs never share a folder, so none replaces what another has returned.
+    """
+    path = os.path.normpath(data_dir)
+    tag = f"{os.path.basename(path) or 'data'}-{sha256(path.encode()).hexdigest()[:12]}"
+    return os.path.join(work_root(spark), "tradelens", tag, job)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -55,8 +60,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """
     w = df.write.mode("overwrite")
     if partition_by:
-        if dynamic:
-            w = w.option("partitionOverwriteMode", "dynamic")
+        w = w.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 

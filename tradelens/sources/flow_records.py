@@ -99,6 +99,7 @@ def normalize_records(records: DataFrame) -> DataFrame:
         F.trim(F.col("hs_label")).alias("label"),
         F.col("revision"),
         F.col("received_at"),
+        F.col("is_mirror"),
         is_total.alias("is_total"),
         F.when(is_total, F.lit(None).cast("string"))
         .when(flow.isNull(), F.lit("bad_flow"))
@@ -136,6 +137,13 @@ def clean_flow_records(records: DataFrame) -> DataFrame:
     return keep_current(accepted_rows(records), FIGURE_KEY)
 
 
+def declared_figures(records: DataFrame) -> DataFrame:
+    """Current figures that the reporter declared, without those estimated from the partner's declarations."""
+    n = normalize_records(records).filter(F.col("reason").isNull() & ~F.col("is_total"))
+    current = keep_current(n.select(*STORED_FLOW_COLUMNS, "is_mirror"), FIGURE_KEY)
+    return current.filter(~F.coalesce("is_mirror", F.lit(False))).drop("is_mirror")
+
+
 def flow_record_rejects(records: DataFrame) -> DataFrame:
     """Feed rows that cannot be assigned to a figure, one per ``record_id``.
 
