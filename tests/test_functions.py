@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelens.functions.codes import hs_chapter, is_total_code, normalize_code, normalize_flow
-from tradelens.functions.labels import format_metric, hhi_band
+from tradelens.functions.labels import fixed_text, format_metric, hhi_band
 from tradelens.functions.ratios import cagr, clamp, growth_pct, plain_pct, smoothed_pct
 from tradelens.functions.values import parse_value
 
@@ -83,3 +83,13 @@ def test_format_metric_rounds_exact_binary_value(spark):
     df = one_column(spark, [1588.6, 524.4, 3.37], "v double")
     assert [r.t for r in df.select(format_metric(F.col("v"), "number").alias("t")).collect()] == ["1589", "524", "3"]
     assert [r.t for r in df.select(format_metric(F.col("v"), "multiple").alias("t")).collect()][2] == "3.4x"
+
+
+def test_display_text_rounds_like_exact_arithmetic(spark):
+    values = [0.15, 0.25, 0.125, 2.5, 3.5, 1e-9, -0.04, -0.004, 0.0, 1234567.891, 1.005, 2.675, -1.25]
+    df = one_column(spark, [*values, None], "v double")
+    rows = df.select("v", *[fixed_text(F.col("v"), d).alias(f"d{d}") for d in range(3)],
+                     format_metric(F.col("v"), "signed_percent").alias("signed")).collect()
+    for r in rows[:-1]:
+        assert (r.d0, r.d1, r.d2, r.signed) == (f"{r.v:.0f}", f"{r.v:.1f}", f"{r.v:.2f}", f"{r.v:+.1f}%")
+    assert tuple(rows[-1]) == (None,) * 5

@@ -14,7 +14,7 @@ def plan_text(df):
 
 
 @pytest.mark.parametrize("name", ["sector_cagr", "key_findings", "rca", "dashboard_series", "balance_waterfall",
-                                  "top_share_products", "composition_tree", "sector_table_with_total"])
+                                  "top_share_products", "composition_tree", "formatted_key_findings", "sector_breakdown_text", "sector_table_with_total"])
 def test_analysis_plans_stay_in_the_jvm_and_partitioned(spark, name):
     df = getattr(feed, name)(spark, os.path.join(data_root(), "sf0.001"))
     text = plan_text(df)
@@ -29,3 +29,9 @@ def test_feed_scan_reads_only_needed_columns(spark):
     assert scan, text
     for unused in ("is_mirror", "hs_label"):
         assert all(unused not in line for line in scan)
+
+
+def test_world_series_are_computed_only_where_read(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    assert "Window" not in plan_text(feed.sector_cagr(spark, data_dir))
+    assert "Window" in plan_text(feed.rca(spark, data_dir))

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Concentration bands of the Herfindahl-Hirschman index (upper bounds, exclusive).
 HHI_LOW = "Low concentration (competitive)"
@@ -69,43 +67,30 @@ def short_label(label: Column, width: int, fallback: Column | None = None) -> Co
     return F.coalesce(cut, fallback if fallback is not None else F.lit("N/A"))
 
 
-def _fixed(decimals: int):
-    """Arrow-batched fixed-point formatter.
+def fixed_text(value: Column, decimals: int) -> Column:
+    """A double as text with ``decimals`` places and no thousands separators.
 
-    Python's fixed-point formatting rounds the exact binary value to nearest
-    with ties to even; the JVM's formatters round a shortened decimal form
-    half up, which disagrees on values such as 0.15. Display text is built
-    once per pair, so a vectorised helper costs nothing measurable.
+    Rounds the exact binary value to nearest, ties to even; a negative
+    number that rounds to zero keeps its minus.
     """
-    spec = f"{{:.{decimals}f}}"
-
-    @F.pandas_udf(T.StringType())
-    def fmt(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if pd.isna(v) else spec.format(v))
-
-    return fmt
-
-
-_FORMATTERS: dict[int, object] = {}
-
-
-def fixed_text(value: Column, decimals: int) -> Column:
-    """A double as text with ``decimals`` places and no thousands separators."""
-    if decimals not in _FORMATTERS:
-        _FORMATTERS[decimals] = _fixed(decimals)
-    return _FORMATTERS[decimals](value.cast("double"))
+    pattern = "0." + "0" * decimals if decimals else "0"
+    return F.call_function("format_number", value.cast("double"), F.lit(pattern))
 
 
 def format_metric(value: Column, style: str) -> Column:
     """Display text for an indicator.
 
-    Styles: ``billions`` (``$2.78 Billion`` from thousands), ``percent``
-    (``29.7%``), ``number`` (``1589``) and ``multiple`` (``3.4x``).
-    NULL stays NULL.
+    Styles: ``billions`` (``$2.78 Billion`` from thousands), ``short_billions``
+    (``$2.78B``), ``percent`` (``29.7%``), ``signed_percent`` (``+5.3%``),
+    ``number`` (``1589``) and ``multiple`` (``3.4x``). NULL stays NULL.
     """
     v = value.cast("double")
     if style == "billions":
         return F.concat(F.lit("$"), fixed_text(v / F.lit(1e6), 2), F.lit(" Billion"))
+    if style == "short_billions":
+        return F.concat(F.lit("$"), fixed_text(v / F.lit(1e6), 2), F.lit("B"))
+    if style == "signed_percent":
+        return F.concat(F.when(v >= 0, F.lit("+")).otherwise(F.lit("")), fixed_text(v, 1), F.lit("%"))
     if style == "percent":
         return F.concat(fixed_text(v, 1), F.lit("%"))
     if style == "number":

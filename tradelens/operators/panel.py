@@ -117,16 +117,8 @@ def bilateral_alignment(flows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_Y
     return by_year.withColumn("label", label).drop("_import_label", "_export_label")
 
 
-def build_panel(flows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> DataFrame:
-    """The panel of every pair with a bilateral figure in ``y0..y1``.
-
-    Rows: every (reporter, partner, chapter) with any bilateral figure in
-    the range, in every year of the range; absent values are 0. World
-    series: the reporter's exports and imports to ``WLD`` and the partner's
-    own exports to ``WLD`` for the chapter and year.
-    """
-    years = year_range(y0, y1)
-    cells = _cells(flows, years)
+def _with_world_sums(cells: DataFrame, years: list[int]) -> DataFrame:
+    """Wide yearly sums with those of both countries' trade with the world beside them."""
     world_x = {y: F.when(F.col("_world"), F.col(f"x_{y}")) for y in years}
     world_m = {y: F.when(F.col("_world"), F.col(f"m_{y}")) for y in years}
     # A reporter's world row shares (reporter, chapter) with its bilateral rows.
@@ -136,32 +128,39 @@ def build_panel(flows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) ->
     # same window as every bilateral row naming that partner.
     country = F.when(F.col("_world"), F.col("reporter")).otherwise(F.col("partner"))
     same_partner = Window.partitionBy("_country", "chapter")
-    joined = (
-        cells.select(
-            "*",
-            *[F.max(world_x[y]).over(same_reporter).alias(f"wx_{y}") for y in years],
-            *[F.max(world_m[y]).over(same_reporter).alias(f"wm_{y}") for y in years],
-            country.alias("_country"),
-        )
-        .select("*", *[F.max(world_x[y]).over(same_partner).alias(f"pwx_{y}") for y in years])
-        .filter(~F.col("_world"))
-    )
-    rows = F.inline(
-        F.array(*[
-            F.struct(
-                F.lit(y).alias("year"),
-                as_amount(F.col(f"m_{y}")).alias("imports"),
-                as_amount(F.col(f"x_{y}")).alias("exports"),
-                as_amount(F.col(f"wx_{y}")).alias("reporter_world_exports"),
-                as_amount(F.col(f"wm_{y}")).alias("reporter_world_imports"),
-                as_amount(F.col(f"pwx_{y}")).alias("partner_world_exports"),
-            )
-            for y in years
-        ])
-    )
-    long = joined.select("reporter", "partner", "chapter", rows)
+    return cells.select(
+        "*",
+        *[F.max(world_x[y]).over(same_reporter).alias(f"wx_{y}") for y in years],
+        *[F.max(world_m[y]).over(same_reporter).alias(f"wm_{y}") for y in years],
+        country.alias("_country"),
+    ).select("*", *[F.max(world_x[y]).over(same_partner).alias(f"pwx_{y}") for y in years])
+
+
+WORLD_SERIES = {"reporter_world_exports": "wx", "reporter_world_imports": "wm", "partner_world_exports": "pwx"}
+
+
+def build_panel(flows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR, world: bool = True) -> DataFrame:
+    """The panel of every pair with a bilateral figure in ``y0..y1``.
+
+    Rows: every (reporter, partner, chapter) with any bilateral figure in
+    the range, in every year of the range; absent values are 0. World
+    series: the reporter's exports and imports to ``WLD`` and the partner's
+    own exports to ``WLD`` for the chapter and year. With ``world`` false
+    their columns and the work for them are left out.
+    """
+    years = year_range(y0, y1)
+    cells = _cells(flows, years)
+    series = {"imports": "m", "exports": "x"}
+    if world:
+        cells = _with_world_sums(cells, years)
+        series |= WORLD_SERIES
+    rows = F.inline(F.array(*[
+        F.struct(F.lit(y).alias("year"), *[as_amount(F.col(f"{short}_{y}")).alias(name) for name, short in series.items()])
+        for y in years
+    ]))
+    long = cells.filter(~F.col("_world")).select("reporter", "partner", "chapter", rows)
     long = long.withColumn("balance", (F.col("exports") - F.col("imports")).cast(SUM_TYPE))
-    return classify(long).select(*PANEL_COLUMNS)
+    return classify(long).select(*[c for c in PANEL_COLUMNS if world or c not in WORLD_SERIES])
 
 
 def unpivot_years(df: DataFrame, ids: list[str], prefix: str, value_name: str = "value") -> DataFrame:

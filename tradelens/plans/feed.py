@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import balance, growth, ranking, reports, structure
+from tradelens.operators import balance, catalogue, growth, mirror, ranking, reports, structure
 from tradelens.operators import panel as panel_ops
 from tradelens.operators.panel import FIRST_YEAR, LAST_YEAR
 from tradelens.sources import flow_records as feed
@@ -27,9 +27,9 @@ def current_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.clean_flow_records(read_feed(spark, data_dir))
 
 
-def load_panel(spark: SparkSession, data_dir: str, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> DataFrame:
-    """The analysis panel of every pair, built from the feed."""
-    return panel_ops.build_panel(current_flows(spark, data_dir), y0, y1)
+def load_panel(spark: SparkSession, data_dir: str, y0: int = FIRST_YEAR, y1: int = LAST_YEAR, world: bool = False) -> DataFrame:
+    """The analysis panel of every pair, built from the feed; with world series only if asked."""
+    return panel_ops.build_panel(current_flows(spark, data_dir), y0, y1, world)
 
 
 # Feed cleaning and lookups.
@@ -62,6 +62,14 @@ def mirror_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.mirror_gap(feed.declared_figures(read_feed(spark, data_dir)))
 
 
+def mirror_filled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mirror.mirror_filled_flows(feed.figures_with_estimates(read_feed(spark, data_dir)))
+
+
+def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.product_catalogue(current_flows(spark, data_dir))
+
+
 def world_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.world_series(current_flows(spark, data_dir))
 
@@ -169,11 +177,11 @@ def hhi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rca(spark: SparkSession, data_dir: str) -> DataFrame:
-    return structure.rca(load_panel(spark, data_dir))
+    return structure.rca(load_panel(spark, data_dir, world=True))
 
 
 def strong_rca(spark: SparkSession, data_dir: str) -> DataFrame:
-    return structure.strong_rca(load_panel(spark, data_dir))
+    return structure.strong_rca(load_panel(spark, data_dir, world=True))
 
 
 def composition_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,11 +209,15 @@ def scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.key_findings(load_panel(spark, data_dir))
+    return reports.key_findings(load_panel(spark, data_dir, world=True))
 
 
 def formatted_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.formatted_key_findings(reports.key_findings(load_panel(spark, data_dir)))
+    return reports.formatted_key_findings(reports.key_findings(load_panel(spark, data_dir, world=True)))
+
+
+def sector_breakdown_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sector_breakdown_text(load_panel(spark, data_dir))
 
 
 def sector_table_with_total(spark: SparkSession, data_dir: str) -> DataFrame:

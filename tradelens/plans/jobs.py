@@ -56,6 +56,14 @@ def clean_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.select(*feed.FLOW_COLUMNS)
 
 
+def flow_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every release of each figure with the span in which it was current; return it read back."""
+    path = os.path.join(dataset_root(spark, data_dir, "flow_history"), "flow_history")
+    history = feed.flow_history(feed_plans.read_feed(spark, data_dir))
+    write_table(history.hint("rebalance", "year"), path, partition_by=["year"], dynamic=False)
+    return spark.read.parquet(path).select(*feed.HISTORY_COLUMNS)
+
+
 def write_panel(spark: SparkSession, flows: DataFrame, path: str, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> DataFrame:
     """Write the panel, partitioned by year, and return it read back."""
     write_table(panel_ops.build_panel(flows, y0, y1), path, partition_by=["year"], dynamic=False)

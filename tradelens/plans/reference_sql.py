@@ -2,9 +2,10 @@
 
 Each analysis has a ``sql/<name>.sql`` file stating what it returns as one
 SELECT over the input tables (registered as views under their own names).
-The first line names the shared steps it reads: ``flows`` (the current
-figures of the feed) or ``panel`` (which reads ``flows``). This module puts
-those shared steps in front as common table expressions.
+The first line names the shared steps it reads: ``classes`` (sectors of the
+chapters), ``flows`` (the current figures of the feed, with ``classes``) or
+``panel`` (which reads both). This module puts those shared steps in front as
+common table expressions.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import os
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
-_SHARED = {"flows": ["_flows"], "panel": ["_flows", "_panel"], "none": []}
+_SHARED = {"classes": ["_classes"], "flows": ["_flows", "_classes"], "panel": ["_flows", "_classes", "_panel"], "none": []}
 
 
 def _read(name: str) -> str:

@@ -1,4 +1,4 @@
--- needs: none
+-- needs: classes
 -- Each distinct submitted code with its normal form, chapter and classes.
 WITH c AS (
     SELECT hs_code, regexp_replace(hs_code, '[''\s]', '', 'g') AS s
@@ -11,33 +11,4 @@ WITH c AS (
 ), ch AS (
     SELECT *, CASE WHEN regexp_full_match(code, '[0-9]+') THEN substr(lpad(code, 2, '0'), 1, 2) END AS chapter FROM n
 )
-SELECT hs_code, code, chapter,
-    CASE WHEN chapter IS NULL THEN NULL
-         WHEN chapter IN ('01') THEN 'Live Animals' WHEN chapter = '02' THEN 'Meat' WHEN chapter = '03' THEN 'Fish & Seafood'
-         WHEN chapter = '04' THEN 'Dairy Products' WHEN chapter = '07' THEN 'Vegetables' WHEN chapter = '08' THEN 'Fruits & Nuts'
-         WHEN chapter = '10' THEN 'Cereals' WHEN chapter = '11' THEN 'Milling Products' WHEN chapter = '12' THEN 'Oil Seeds'
-         WHEN chapter = '17' THEN 'Sugar' WHEN chapter = '20' THEN 'Vegetable Preparations' WHEN chapter = '22' THEN 'Beverages'
-         WHEN chapter = '25' THEN 'Salt, Sulphur, Cement' WHEN chapter = '26' THEN 'Ores, Slag & Ash'
-         WHEN chapter = '27' THEN 'Mineral Fuels & Oils' WHEN chapter = '28' THEN 'Inorganic Chemicals'
-         WHEN chapter = '29' THEN 'Organic Chemicals' WHEN chapter = '30' THEN 'Pharmaceuticals'
-         WHEN chapter = '31' THEN 'Fertilizers (Phosphates)' WHEN chapter = '38' THEN 'Chemical Products'
-         WHEN chapter = '39' THEN 'Plastics' WHEN chapter = '40' THEN 'Rubber' WHEN chapter = '52' THEN 'Cotton'
-         WHEN chapter = '54' THEN 'Man-made Filaments' WHEN chapter = '55' THEN 'Man-made Staple Fibers'
-         WHEN chapter = '60' THEN 'Knitted Fabrics' WHEN chapter = '61' THEN 'Knitted Apparel' WHEN chapter = '62' THEN 'Woven Apparel'
-         WHEN chapter = '63' THEN 'Textile Articles' WHEN chapter = '64' THEN 'Footwear' WHEN chapter = '72' THEN 'Iron & Steel'
-         WHEN chapter = '73' THEN 'Iron/Steel Articles' WHEN chapter = '74' THEN 'Copper' WHEN chapter = '75' THEN 'Nickel'
-         WHEN chapter = '76' THEN 'Aluminum' WHEN chapter = '84' THEN 'Machinery & Equipment'
-         WHEN chapter = '85' THEN 'Electronics & Electrical' WHEN chapter = '86' THEN 'Railway Equipment'
-         WHEN chapter = '87' THEN 'Vehicles & Auto Parts' WHEN chapter = '88' THEN 'Aircraft & Spacecraft'
-         WHEN chapter = '90' THEN 'Precision Instruments' ELSE 'Other Products' END AS sector,
-    CASE WHEN chapter IS NULL THEN NULL
-         WHEN chapter IN ('84', '85', '86', '87', '88', '89', '90') THEN 'High-Tech & Machinery'
-         WHEN chapter IN ('52', '54', '55', '60', '61', '62', '63', '64') THEN 'Textiles & Apparel'
-         WHEN chapter IN ('01', '02', '03', '04', '07', '08', '09', '10', '11', '12', '15', '16',
-                          '17', '19', '20', '21', '22', '23', '24') THEN 'Agriculture & Food'
-         WHEN chapter IN ('72', '73', '74', '75', '76') THEN 'Metals & Minerals'
-         WHEN chapter IN ('28', '29', '30', '31', '32', '33', '34', '38') THEN 'Chemicals & Pharma'
-         WHEN chapter IN ('39', '40') THEN 'Plastics & Rubber'
-         WHEN chapter = '27' THEN 'Energy & Fuels'
-         ELSE 'Other Industries' END AS macro_sector
-FROM ch
+SELECT hs_code, code, chapter, sector, macro_sector FROM ch LEFT JOIN chapter_classes USING (chapter)

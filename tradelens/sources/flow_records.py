@@ -15,7 +15,7 @@ times reaches its reducer only once per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,11 +137,35 @@ def clean_flow_records(records: DataFrame) -> DataFrame:
     return keep_current(accepted_rows(records), FIGURE_KEY)
 
 
+def figures_with_estimates(records: DataFrame) -> DataFrame:
+    """Current figures with ``is_mirror``: true if estimated from the partner's declarations."""
+    n = normalize_records(records).filter(F.col("reason").isNull() & ~F.col("is_total"))
+    return keep_current(n.select(*STORED_FLOW_COLUMNS, "is_mirror"), FIGURE_KEY)
+
+
 def declared_figures(records: DataFrame) -> DataFrame:
     """Current figures that the reporter declared, without those estimated from the partner's declarations."""
-    n = normalize_records(records).filter(F.col("reason").isNull() & ~F.col("is_total"))
-    current = keep_current(n.select(*STORED_FLOW_COLUMNS, "is_mirror"), FIGURE_KEY)
-    return current.filter(~F.coalesce("is_mirror", F.lit(False))).drop("is_mirror")
+    return figures_with_estimates(records).filter(~F.coalesce("is_mirror", F.lit(False))).drop("is_mirror")
+
+
+HISTORY_COLUMNS = [*FIGURE_KEY, "revision", "value", "valid_from", "valid_to"]
+
+
+def flow_history(records: DataFrame) -> DataFrame:
+    """Every release of each figure with the time span in which it was current.
+
+    A release is current from its arrival until a release of the same or a
+    higher revision arrives; ``valid_to`` is null if none has. Releases that
+    arrive after a higher revision were never current and give no row. Of
+    releases that arrive at one moment only the current one is kept, which
+    also merges resends before the shuffle.
+    """
+    moments = latest_per_key(accepted_rows(records), [*FIGURE_KEY, "received_at"], ["revision", "record_id"])
+    arrival = Window.partitionBy(*FIGURE_KEY).orderBy("received_at")
+    highest = F.max("revision").over(arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    current = moments.withColumn("_highest", highest).filter(F.col("revision").eqNullSafe(F.col("_highest")))
+    return current.select(*FIGURE_KEY, "revision", "value", F.col("received_at").alias("valid_from"),
+                          F.lead("received_at").over(arrival).alias("valid_to"))
 
 
 def flow_record_rejects(records: DataFrame) -> DataFrame:
