@@ -3,16 +3,20 @@
 import os
 import tempfile
 
+import pytest
 from feed_rows import feed, row
 from frames import data_root
+from pyspark.sql.functions import lit
 
 from tradelens.operators.growth import product_growth
 from tradelens.operators.panel import bilateral_alignment, build_panel
 from tradelens.operators.structure import hhi
 from tradelens.plans.files import parse_trade_files
+from tradelens.sinks import merge
 from tradelens.sinks.merge import merge_feed_batch, merge_report_batch, read_quarantine, read_report_rows
-from tradelens.sinks.writers import dataset_root, write_table
+from tradelens.sinks.writers import dataset_root, set_aside_path, write_table
 from tradelens.sources.flow_records import clean_flow_records
+from tradelens.sources.trade_files import trade_file_rejects
 
 
 def fresh(spark, name):
@@ -23,7 +27,7 @@ def test_a_report_batch_merged_twice_is_stored_once(spark):
     data_dir, folder = os.path.join(data_root(), "sf0.001"), fresh(spark, "reports")
     files = spark.read.parquet(os.path.join(data_dir, "trade_files.parquet"))
     for _ in range(2):
-        merge_report_batch(spark, files, f"{folder}/rows", f"{folder}/reports")
+        merge_report_batch(spark, files, f"{folder}/rows")
     stored, expected = read_report_rows(spark, f"{folder}/rows"), parse_trade_files(spark, data_dir)
     assert sorted(map(str, stored.collect())) == sorted(map(str, expected.select(stored.columns).collect()))
 
@@ -60,3 +64,44 @@ def test_extreme_figures_do_not_stop_other_pairs(spark):
 def test_a_label_of_one_year_serves_all(spark):
     rows = [row("AAA", "BBB", "X", "27", 2022, 5, label="Fuels"), row("AAA", "BBB", "M", "27", 2023, 5)]
     assert [r.label for r in bilateral_alignment(clean_flow_records(feed(spark, rows))).collect()] == ["Fuels", "Fuels"]
+
+
+def test_a_replacement_cut_short_is_finished(spark, monkeypatch):
+    flows = fresh(spark, "flows") + "/flows"
+    merge_feed_batch(spark, feed(spark, [row("AAA", "BBB", "M", "01", 2023, 1), row("AAA", "BBB", "M", "02", 2023, 2)]), flows)
+    batch = feed(spark, [row("AAA", "BBB", "M", "02", 2023, 3, revision=2)])
+
+    def stop_midway(rows, path, partition_by=None, dynamic=True):
+        write_table(rows.limit(0) if path == flows else rows, path, partition_by, path != flows)
+        if path == flows:
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(merge, "write_table", stop_midway)
+        merge_feed_batch(spark, batch, flows)
+    merge_feed_batch(spark, batch, flows)
+    assert {(r.code, int(r.value)) for r in spark.read.parquet(flows).collect()} == {("01", 1), ("02", 3)}
+
+
+def test_a_merge_rewrites_only_partitions_in_which_it_wins(spark):
+    flows = fresh(spark, "flows") + "/flows"
+    merge_feed_batch(spark, feed(spark, [row(r, "WWW", "M", "01", y, 1, revision=2) for r in ("AAA", "BBB") for y in (2022, 2023)]), flows)
+    before = {*spark.read.parquet(flows).inputFiles()}
+    merge_feed_batch(spark, feed(spark, [row("AAA", "WWW", "M", "01", 2022, 5, revision=1), row("AAA", "WWW", "M", "01", 2023, 5, revision=3)]), flows)
+    after = {*spark.read.parquet(flows).inputFiles()}
+    assert len(before) == 4 and [f for f in before - after if "year=2023/reporter=AAA" not in f] == [] and len(before & after) == 3
+
+
+def test_numbers_too_large_are_listed(spark):
+    folder = fresh(spark, "feed")
+    rows = [row("AAA", "BBB", "M", code, 2023, value) for code, value in (("01", "1e30"), ("02", "n/a"), ("03", "5"))]
+    merge_feed_batch(spark, feed(spark, rows), f"{folder}/flows", f"{folder}/rejects")
+    assert [(r.code, r.value_text) for r in spark.read.parquet(set_aside_path(f"{folder}/rejects")).collect()] == [("01", "1e30")]
+
+
+def test_valid_files_with_unreadable_names_are_listed(spark):
+    folder = fresh(spark, "files")
+    files = spark.read.parquet(os.path.join(data_root(), "sf0.001", "trade_files.parquet"))
+    valid = files.join(trade_file_rejects(files), "file_id", "left_anti").limit(1).withColumn("file_name", lit("copy of report.csv"))
+    merge_report_batch(spark, valid, f"{folder}/rows", f"{folder}/rejects")
+    assert [r.file_name for r in spark.read.parquet(set_aside_path(f"{folder}/rejects")).collect()] == ["copy of report.csv"]

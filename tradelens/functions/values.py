@@ -18,15 +18,23 @@ SUM_TYPE = "decimal(38,3)"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _parsed(text: Column) -> Column:
+    t = F.trim(text)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(VALUE_TYPE))
+
+
 def parse_value(text: Column) -> Column:
     """Amount of a value text, 0 when it is not a plain number.
 
-    Numbers too large for ``decimal(20,3)`` are also 0. More than three
-    decimals round half up.
+    Numbers too large for ``decimal(20,3)`` are also 0; ``is_oversized``
+    finds them. More than three decimals round half up.
     """
-    t = F.trim(text)
-    parsed = F.when(t.rlike(NUMBER_PATTERN), t.try_cast(VALUE_TYPE))
-    return F.coalesce(parsed, F.lit(0).cast(VALUE_TYPE))
+    return F.coalesce(_parsed(text), F.lit(0).cast(VALUE_TYPE))
+
+
+def is_oversized(text: Column) -> Column:
+    """True for a plain number that is too large for ``decimal(20,3)``."""
+    return F.coalesce(F.trim(text).rlike(NUMBER_PATTERN), F.lit(False)) & _parsed(text).isNull()
 
 
 def zero_amount() -> Column:

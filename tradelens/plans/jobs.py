@@ -15,12 +15,14 @@ from pyspark.sql import types as T
 
 from tradelens.operators import balance, growth, ranking, reports, structure
 from tradelens.operators import panel as panel_ops
+from tradelens.operators.catalogue import product_catalogue, with_chapter_labels
 from tradelens.operators.panel import FIRST_YEAR, LAST_YEAR, PANEL_COLUMNS
 from tradelens.plans import feed as feed_plans
 from tradelens.sinks.writers import (
     dataset_root,
     read_summary_csv,
     run_concurrently,
+    set_aside_path,
     write_report_bundle,
     write_summary_csv,
     write_table,
@@ -33,15 +35,18 @@ QUARANTINE_TABLE = "flow_quarantine"
 PANEL_TABLE = "panel"
 
 
-def clean_feed(spark: SparkSession, records: DataFrame, flows_path: str, quarantine_path: str) -> DataFrame:
-    """Write current figures (partitioned by year) and the quarantine.
+def clean_feed(spark: SparkSession, records: DataFrame, flows_path: str, quarantine_path: str,
+               partition_by: tuple[str, ...] = ("year",)) -> DataFrame:
+    """Write current figures, the quarantine and the figures whose number is too large.
 
-    The two tables are written by concurrent jobs. A rerun replaces both
-    tables whole. Returns the flows table read back.
+    The tables are written by concurrent jobs. A rerun replaces them whole.
+    Returns the flows table read back.
     """
+    flows = feed.clean_flow_records(records).hint("rebalance", *partition_by)
     run_concurrently([
-        lambda: write_table(feed.clean_flow_records(records), flows_path, partition_by=["year"], dynamic=False),
+        lambda: write_table(flows, flows_path, partition_by=[*partition_by], dynamic=False),
         lambda: write_table(feed.flow_record_rejects(records).select(*feed.REJECT_COLUMNS), quarantine_path),
+        lambda: write_table(feed.oversized_values(records), set_aside_path(quarantine_path)),
     ])
     return spark.read.parquet(flows_path).select(*feed.STORED_FLOW_COLUMNS)
 
@@ -108,35 +113,44 @@ def _manifest(spark: SparkSession, written: dict[str, tuple[str, T.StructType, i
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
-def report_bundle_tables(panel: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> dict[str, DataFrame]:
+def report_bundle_tables(panel: DataFrame, products: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> dict[str, DataFrame]:
     """The five report tables of the descriptive analysis.
 
     Full panel with per-chapter growth, sector analysis, top imports, top
-    balances and the dependency index.
+    balances and the dependency index. Tables of chapters carry the label
+    that ``products``, the product catalogue, has for each.
     """
     return {
-        "full_data": growth.with_product_growth(panel, y0, y1),
+        "full_data": with_chapter_labels(growth.with_product_growth(panel, y0, y1), products),
         "sector_analysis": balance.sector_summary(panel, y0, y1),
-        "top10_imports": ranking.top_import_products(panel, y1),
-        "top10_surplus": ranking.top_surplus_products(panel, y1),
+        "top10_imports": with_chapter_labels(ranking.top_import_products(panel, y1), products),
+        "top10_surplus": with_chapter_labels(ranking.top_surplus_products(panel, y1), products),
         "dependency_index": balance.dependency_index(panel, y1),
     }
 
 
-def _panel_from_feed(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+def _flows_and_panel(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     root = dataset_root(spark, data_dir, job)
     flows = clean_feed(
         spark, feed_plans.read_feed(spark, data_dir),
         os.path.join(root, FLOWS_TABLE), os.path.join(root, QUARANTINE_TABLE),
     )
-    return write_panel(spark, flows, os.path.join(root, PANEL_TABLE))
+    return flows, write_panel(spark, flows, os.path.join(root, PANEL_TABLE))
+
+
+def _write_product_list(spark: SparkSession, flows: DataFrame, data_dir: str, job: str) -> DataFrame:
+    """Write the product catalogue once for all tables that take labels from it."""
+    path = os.path.join(dataset_root(spark, data_dir, job), "products")
+    write_table(product_catalogue(flows), path)
+    return spark.read.parquet(path)
 
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five report tables per reporter to one folder; list them."""
-    panel = _panel_from_feed(spark, data_dir, "report_bundle")
+    flows, panel = _flows_and_panel(spark, data_dir, "report_bundle")
+    products = _write_product_list(spark, flows, data_dir, "report_bundle")
     path = os.path.join(dataset_root(spark, data_dir, "report_bundle"), "report_bundle")
-    return _manifest(spark, write_report_bundle(report_bundle_tables(panel), path))
+    return _manifest(spark, write_report_bundle(report_bundle_tables(panel, products), path))
 
 
 def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +162,8 @@ def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dashboard series) plus the five-table report bundle. Returns the list of
     written tables with their row counts.
     """
-    panel = _panel_from_feed(spark, data_dir, "descriptive_report")
+    flows, panel = _flows_and_panel(spark, data_dir, "descriptive_report")
+    products = _write_product_list(spark, flows, data_dir, "descriptive_report")
     root = dataset_root(spark, data_dir, "descriptive_report")
     out = os.path.join(root, "descriptive_report")
     tables = {
@@ -173,7 +188,7 @@ def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "dashboard_series": reports.dashboard_series(panel),
     }
     written = write_tables(tables, out)
-    written.update(write_report_bundle(report_bundle_tables(panel), os.path.join(out, "bundle")))
+    written.update(write_report_bundle(report_bundle_tables(panel, products), os.path.join(out, "bundle")))
     return _manifest(spark, written)
 
 
@@ -185,7 +200,7 @@ def index_report(spark: SparkSession, data_dir: str) -> DataFrame:
     shares, the key findings with their display text, and the sector
     summary as headed CSV. Returns the list of written tables.
     """
-    panel = _panel_from_feed(spark, data_dir, "index_report")
+    _, panel = _flows_and_panel(spark, data_dir, "index_report")
     root = dataset_root(spark, data_dir, "index_report")
     out = os.path.join(root, "index_report")
     findings = reports.key_findings(panel)
@@ -203,6 +218,7 @@ def index_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "top_import_share": ranking.top_share_products(panel, "imports"),
         "key_findings": findings,
         "formatted_key_findings": reports.formatted_key_findings(findings),
+        "sector_breakdown_text": reports.sector_breakdown_text(panel),
     }
     csv_path = os.path.join(out, "sector_summary_csv")
     summary = reports.sector_summary_file(panel)

@@ -52,6 +52,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(work_root(spark), "rdd-checkpoints"))
 
 
+def set_aside_path(quarantine_path: str) -> str:
+    """The table beside a quarantine that lists valid input which could not be used as it is."""
+    return f"{quarantine_path}-set-aside"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = True) -> None:
     """Replace a Parquet table.
 

@@ -27,7 +27,7 @@ from tradelens.functions.codes import (
     normalize_country,
     normalize_flow,
 )
-from tradelens.functions.values import parse_value
+from tradelens.functions.values import is_oversized, parse_value
 from tradelens.operators.classify import macro_sector_of, sector_of
 from tradelens.operators.latest import latest_per_key
 
@@ -186,6 +186,12 @@ def flow_record_rejects(records: DataFrame) -> DataFrame:
     ).dropDuplicates(["record_id"])
 
 
+def oversized_values(records: DataFrame) -> DataFrame:
+    """Accepted feed rows whose value counts as 0 because the number is too large, one per ``record_id``."""
+    rows = normalize_records(records).filter(F.col("reason").isNull() & is_oversized(F.col("value_text")))
+    return rows.select("record_id", *FIGURE_KEY, "value_text", "received_at").dropDuplicates(["record_id"])
+
+
 def value_parsing(records: DataFrame) -> DataFrame:
     """Each distinct submitted value text with the amount the analyses use."""
     texts = records.select("value_text").distinct()

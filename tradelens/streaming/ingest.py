@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tradelens.sinks.merge import merge_feed_batch, merge_report_batch
+from tradelens.sinks.merge import FLOW_PARTITIONS, merge_feed_batch, merge_report_batch
 from tradelens.sources.flow_records import FEED_SCHEMA
 from tradelens.sources.trade_files import FILES_SCHEMA
 
@@ -31,8 +31,9 @@ def _start(stream: DataFrame, handler, checkpoint_location: str, available_now:
 
 
 def start_feed_stream(spark: SparkSession, landing_path: str, flows_path: str, quarantine_path: str,
-                      checkpoint_location: str, max_files_per_trigger: int = 1,
-                      available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                      checkpoint_location: str, max_files_per_trigger: int = 1000,
+                      available_now: bool = True, interval: str = "1 minute",
+                      partition_by: tuple[str, ...] = FLOW_PARTITIONS) -> StreamingQuery:
     """Merge feed files landing in ``landing_path`` into the flows table.
 
     With ``available_now`` the query processes what has landed, in batches
@@ -44,13 +45,13 @@ def start_feed_stream(spark: SparkSession, landing_path: str, flows_path: str, q
               .parquet(landing_path))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_feed_batch(batch.sparkSession, batch, flows_path, quarantine_path, batch_id)
+        merge_feed_batch(batch.sparkSession, batch, flows_path, quarantine_path, batch_id, partition_by)
 
     return _start(stream, handle, checkpoint_location, available_now, interval)
 
 
-def start_report_stream(spark: SparkSession, landing_path: str, rows_path: str, reports_path: str,
-                        quarantine_path: str, checkpoint_location: str, max_files_per_trigger: int = 1,
+def start_report_stream(spark: SparkSession, landing_path: str, rows_path: str,
+                        quarantine_path: str, checkpoint_location: str, max_files_per_trigger: int = 1000,
                         available_now: bool = True, interval: str = "1 minute",
                         y0: int = 2021, y1: int = 2024) -> StreamingQuery:
     """Validate downloads landing in ``landing_path`` and merge the latest ones."""
@@ -59,6 +60,6 @@ def start_report_stream(spark: SparkSession, landing_path: str, rows_path: str,
               .parquet(landing_path))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_report_batch(batch.sparkSession, batch, rows_path, reports_path, quarantine_path, batch_id, y0, y1)
+        merge_report_batch(batch.sparkSession, batch, rows_path, quarantine_path, batch_id, y0, y1)
 
     return _start(stream, handle, checkpoint_location, available_now, interval)
