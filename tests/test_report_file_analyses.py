@@ -1,9 +1,12 @@
-"""Export potential and the comparison of feed and report files, on small made-up figures."""
+"""Export potential, feed against report files, and product labels, on small made-up figures."""
 
 from decimal import Decimal
 
 from feed_rows import feed, row
+from tradelens.operators.catalogue import product_catalogue
+from tradelens.operators.panel import build_panel
 from tradelens.operators.report_files import export_potential, feed_file_reconciliation
+from tradelens.plans.jobs import report_bundle_tables
 from tradelens.sources.flow_records import clean_flow_records
 
 LONG = "reporter string, partner string, series string, code string, year int, value decimal(38,3), file_id long"
@@ -36,3 +39,14 @@ def test_reconciliation_marks_differences_and_missing_sides(spark):
         ("CCC", "27", 2024): (0, None, None, None, None, None, None, None, None, "feed"),
         ("DDD", "01", 2024): (None, None, None, None, 3, None, 90, 80, 10, "file"),
     }
+
+
+def test_report_tables_carry_product_labels(spark):
+    flows = clean_flow_records(feed(spark, [
+        row("AAA", "BBB", "M", "01", 2024, 7, label="Live  animals"), row("AAA", "CCC", "M", "01", 2023, 7, label="LIVE ANIMALS"),
+        row("AAA", "CCC", "X", "01", 2023, 7, label="Live animals"), row("AAA", "BBB", "X", "8471", 2024, 9, label="Computers"),
+    ]))
+    tables = report_bundle_tables(build_panel(flows), product_catalogue(flows))
+    for name in ("full_data", "top10_imports", "top10_surplus"):
+        labels = {(r.chapter, r.label) for r in tables[name].collect() if r.partner == "BBB"}
+        assert labels == {("01", "Live animals"), ("84", None)}, name
