@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +10,7 @@ import pytest
 from llm.rows import ODD, documents, prose
 from tokenizers import Tokenizer
 
+from tradelens.llm import repeated_text
 from tradelens.llm.decontamination import find_passages, without_passages
 from tradelens.llm.language import identify, learn_pieces
 from tradelens.llm.packing import pack_documents
@@ -47,16 +48,36 @@ def test_near_copies_match_all_pairs(spark):
     assert similar_documents(documents(spark, [])).count() == 0
 
 
-def test_repeated_bytes_match_every_window(spark):
-    texts = [t if t is None or len(t) < 5000 else t[:5000] for t in ODD] + [prose(5)[20:200] + prose(6), prose(5), "é" * 60]
+def without_repeats(texts):
     data, first = [(t or "").encode() for t in texts], {}
     for i, text in enumerate(data):
         for at in range(len(text) - 49):
             first.setdefault(text[at:at + 50], i)
-    found = {r.doc_id: bytes(r.kept) for r in remove_repeats(documents(spark, texts)).collect()}
     for i, text in enumerate(data):
         gone = {k for at in range(len(text) - 49) if first[text[at:at + 50]] < i for k in range(at, at + 50)}
-        assert found[i] == bytes(b for k, b in enumerate(text) if k not in gone), i
+        yield i, bytes(b for k, b in enumerate(text) if k not in gone)
+
+
+def test_repeated_bytes_match_every_window(spark):
+    texts = [t if t is None or len(t) < 5000 else t[:5000] for t in ODD] + [prose(5)[20:200] + prose(6), prose(5), "é" * 60]
+    found = {r.doc_id: bytes(r.kept) for r in remove_repeats(documents(spark, texts)).collect()}
+    assert found == dict(without_repeats(texts))
+
+
+def test_no_task_holds_all_text_around_a_common_passage(spark, monkeypatch):
+    sort_suffixes = repeated_text.sort_suffixes
+
+    def within_bounds(phrases, length):
+        held = Counter()
+        for trigger, phrase in zip(phrases.column("trigger").to_pylist(), phrases.column("phrase").to_pylist()):
+            held[trigger] += len(phrase) - length + 1
+        assert max(held.values()) <= 1 << 16
+        return sort_suffixes(phrases, length)
+
+    monkeypatch.setattr(repeated_text, "sort_suffixes", within_bounds)
+    texts = [f"{prose(s, 12)} {prose(7, 40)} {prose(-s - 9, 12)}" for s in range(10, 6010)]
+    found = {r.doc_id: bytes(r.kept) for r in remove_repeats(documents(spark, texts)).collect()}
+    assert found == dict(without_repeats(texts))
 
 
 def test_passages_are_found_and_cut(spark):

@@ -8,6 +8,8 @@ passages have equal triggers, so phrases meet by trigger:
 1. The parse, as hashes, shows which phrases an earlier document has whole.
 2. Only where different phrases share a trigger does the dictionary matter:
    their texts' suffixes are sorted, and equal passages lie side by side.
+   Where too many share one for a single task, as around a passage that many
+   documents hold, their passages are grouped by their bytes instead.
 """
 
 from __future__ import annotations
@@ -247,14 +249,36 @@ def sort_suffixes(dictionary: pa.Table, length: int) -> pa.Table:
                      "spans": pa.array([span.tobytes() for span in spans], pa.binary())})
 
 
+def group_passages(phrases: DataFrame, length: int) -> DataFrame:
+    """What ``sort_suffixes`` finds, with the passages of one trigger spread over all tasks."""
+    key = ["doc_id", "text_hash"]
+    passages = phrases.select(*key, "start", "phrase", F.explode(F.sequence(F.lit(0), F.octet_length("phrase") - length)).alias("at"))
+    passages = passages.select(*key, (F.col("start") + F.col("at")).alias("start"),
+                               F.substring("phrase", F.col("at") + 1, F.lit(length)).alias("passage"))
+    # Stored, so that the join can broadcast it or split what holds a very common passage.
+    earliest = stored(passages.groupBy("passage").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+                      .where("earliest < latest").select("passage", "earliest"), "common-passages")
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = batch.column("start").to_numpy()
+            spans = np.stack([start, start + length], axis=1)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, key), pa.array([span.tobytes() for span in spans], pa.binary())],
+                                             [*key, "spans"])
+
+    return passages.join(earliest, "passage").where("doc_id > earliest").select(*key, "start").mapInArrow(
+        emit, "doc_id long, text_hash long, spans binary")
+
+
 def remove_repeats(documents: DataFrame, length: int = 50, bucket_bytes: int = 16 << 20,
-                   place_bytes: int = 8 << 20) -> DataFrame:
+                   place_bytes: int = 8 << 20, trigger_passages: int = 1 << 16) -> DataFrame:
     """Find every byte of a text inside ``length`` bytes that a document with a smaller doc_id also holds.
 
     ``documents`` has doc_id and text. Returns doc_id, text as UTF-8 bytes,
     removed (start and end of each maximal run) and kept (the other bytes).
     All texts are judged as given. Null texts are empty; rows with equal
     doc_id never repeat each other; a null doc_id counts as the largest.
+    Triggers with more than ``trigger_passages`` undecided passages are spread over tasks.
     """
     documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
                                  F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
@@ -269,10 +293,15 @@ def remove_repeats(documents: DataFrame, length: int = 50, bucket_bytes: int = 1
     applied = stored(placed.groupBy("place").cogroup(marks.groupBy("place")).applyInArrow(
         lambda some, marked: apply_marks(some, marked, length, buckets),
         "doc_id long, text_hash long, spans binary, trigger long, start long, phrase binary"), "repeated-phrases")
-    windows = (applied.where("phrase is not null").withColumn("bucket", F.pmod("trigger", F.lit(buckets)))
+    phrases = applied.where("phrase is not null")
+    crowded = stored(phrases.groupBy("trigger").agg(F.sum(F.octet_length("phrase") - (length - 1)).alias("passages"))
+                     .where(F.col("passages") > trigger_passages).select("trigger"), "crowded-triggers")
+    windows = (phrases.join(F.broadcast(crowded), "trigger", "left_anti").withColumn("bucket", F.pmod("trigger", F.lit(buckets)))
                .groupBy("bucket").applyInArrow(lambda rows: sort_suffixes(rows, length),
                                                "doc_id long, text_hash long, spans binary"))
     spans = applied.where("spans is not null").select(*key, "spans").union(windows)
+    if not crowded.isEmpty():
+        spans = spans.union(group_passages(phrases.join(F.broadcast(crowded), "trigger", "left_semi"), length))
     spans = spans.groupBy(*key).agg(F.collect_list("spans").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
