@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -64,6 +65,23 @@ def test_repeated_bytes_match_every_window(spark):
     assert found == dict(without_repeats(texts))
 
 
+def test_long_texts_are_parsed_in_little_memory():
+    text = "".join(prose(s, 3000) for s in range(300)).encode()[:8 << 20]
+    assert len(text) > 6 << 20
+    tracemalloc.start()
+    repeated_text.parse([text], 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+
+
+@pytest.mark.parametrize("stretch", [1, 300, 1000])
+def test_stretches_give_the_same_phrases(stretch):
+    texts = [b"", prose(1, 300).encode(), b"x", b"ab" * 700, *[b"short"] * 200, prose(2, 200).encode(), b"a" * 999, b""]
+    whole, cut = repeated_text.parse(texts, 50), repeated_text.parse(texts, 50, stretch=stretch)
+    assert all(np.array_equal(getattr(whole, name), getattr(cut, name)) for name in vars(whole))
+
+
 def test_no_task_holds_all_text_around_a_common_passage(spark, monkeypatch):
     sort_suffixes = repeated_text.sort_suffixes
 

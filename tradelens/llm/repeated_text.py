@@ -28,7 +28,7 @@ from tradelens.llm.words import text_batches
 from tradelens.sources.tables import read_table
 
 TRIGGER = 20
-#: Parsing takes about a hundred times this memory.
+#: So much text is parsed at a time; that takes about a hundred times this memory.
 BATCH_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
@@ -48,14 +48,7 @@ class Parse:
     start: np.ndarray
     passages: np.ndarray
     trigger: np.ndarray
-    length: int
-    total: np.ndarray
-    shrink: np.ndarray
-
-    def hashes(self) -> np.ndarray:
-        """Of each phrase's whole text."""
-        end = self.start + self.passages + self.length - 1
-        return scrambled((self.total[end] - self.total[self.start]) * self.shrink[self.start] + self.passages.astype(np.uint64))
+    hashes: np.ndarray
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
@@ -63,25 +56,43 @@ def scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def parse(texts: list[bytes], length: int, longest: int = 64) -> Parse:
-    """Cut texts into phrases; one of more than ``longest`` passages, as in periodic text, is cut again."""
+def parse(texts: list[bytes], length: int, longest: int = 64, stretch: int = BATCH_BYTES) -> Parse:
+    """Cut texts into phrases; one of more than ``longest`` passages, as in periodic text, is cut again.
+
+    Works on ``stretch`` bytes at a time. A phrase that reaches the end of a
+    stretch may go on, so the next stretch begins with it.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    ends = np.cumsum(sizes)
-    # A sum over letters times powers gives the hash of any stretch, once divided by the power at its start.
-    shrink = powers(pow(BASE, -1, 2**64), len(data))
-    total = np.concatenate([[np.uint64(0)], np.cumsum(LETTERS[data] * powers(BASE, len(data))[:-1])])
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+    stretch, begin, parts = max(stretch, 2 * (longest + length)), 0, []
+    while True:
+        row, start, passages, trigger, hashes = parse_stretch(data[begin:begin + stretch], ends - begin, length, longest)
+        last, following = begin + stretch >= len(data), begin + stretch - length + 1
+        whole = len(start)
+        if not last and whole and begin + start[-1] + passages[-1] == following:
+            whole, following = whole - 1, begin + int(start[-1])
+        parts.append([x[:whole] for x in (row, start + begin, passages, trigger, hashes)])
+        if last:
+            return Parse(data, *map(np.concatenate, zip(*parts)))
+        begin = following
+
+
+def parse_stretch(data: np.ndarray, ends: np.ndarray, length: int, longest: int) -> tuple[np.ndarray, ...]:
+    """Row, start, passages, trigger and hash of the phrases in ``data``, whose texts end at ``ends``."""
     count = max(len(data) - length + 1, 0)
     if not count:
         none = np.zeros(0, np.int64)
-        return Parse(data, none, none, none, none.astype(np.uint64), length, total, shrink)
+        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
+    # A sum over letters times powers gives the hash of any stretch, once divided by the power at its start.
+    shrink = powers(pow(BASE, -1, 2**64), len(data))
+    total = np.concatenate([[np.uint64(0)], np.cumsum(LETTERS[data] * powers(BASE, len(data))[:-1])])
     least = scrambled((total[TRIGGER:] - total[:-TRIGGER]) * shrink[:len(data) - TRIGGER + 1])
     width, wanted = 1, length - TRIGGER + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    row = np.repeat(np.arange(len(texts)), sizes)[:count]
+    row = np.searchsorted(ends, np.arange(count), "right")
     inside = np.arange(count) + length <= ends[row]
     new = np.ones(count, bool)
     new[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
@@ -89,8 +100,10 @@ def parse(texts: list[bytes], length: int, longest: int = 64) -> Parse:
     new |= (np.arange(count) - first) % longest == 0
     start = np.flatnonzero(new & inside)
     change = np.flatnonzero(np.concatenate([new | ~inside, [True]]))
-    return Parse(data, row[start], start, change[np.searchsorted(change, start, "right")] - start, least[start], length,
-                 total, shrink)
+    passages = change[np.searchsorted(change, start, "right")] - start
+    # Of each phrase's whole text.
+    hashes = scrambled((total[start + passages + length - 1] - total[start]) * shrink[start] + passages.astype(np.uint64))
+    return row[start], start, passages, least[start], hashes
 
 
 def bucket_of(trigger: np.ndarray, buckets: int) -> np.ndarray:
@@ -117,7 +130,7 @@ def parsed(documents: DataFrame, length: int, buckets: int) -> DataFrame:
             bucket = bucket_of(found.trigger, buckets)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            row, trigger, phrase = found.row[order], found.trigger[order].astype(np.uint32), found.hashes()[order]
+            row, trigger, phrase = found.row[order], found.trigger[order].astype(np.uint32), found.hashes[order]
             ids, texts = (batch.column(c).to_numpy() for c in ("doc_id", "text_hash"))
             rows = []
             for number in np.flatnonzero(np.diff(cuts)).tolist():
