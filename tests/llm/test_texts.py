@@ -151,6 +151,23 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[0] is None and masked[5] == ODD[5] and masked[len(ODD)].startswith("é <email> x@y z <ip>, 1.2.3.999, <card>")
 
 
+def test_short_passwords_and_provider_keys_are_found(spark):
+    # All passwords and keys here are made up.
+    key = "0a1B2c3D4e5F6071829a"
+    texts = {
+        "password=hunter2": "hunter2", "my password: hunter2.": "hunter2", '{"pwd": "correct horse 7"}': "correct horse 7",
+        "DB_PASSWORD = s3cr!t# ok": "s3cr!t#", f"token=ghp_{key}": f"ghp_{key}", f"see gho_{key} there": f"gho_{key}",
+        f"glpat-{key}.": f"glpat-{key}", f"key: xoxb-1234567890-{key}": f"xoxb-1234567890-{key}", f"sk-{key}": f"sk-{key}",
+        "monkey: banana": None, "on 2024-01-01-2024-02-02": None, "password=": None,
+    }
+    numbers = [f"number {10**17 + i}" for i in range(1000)]
+    source = documents(spark, [*texts, *numbers])
+    rows = {r.text: [r.text[s.start:s.end] for s in r.secret] for r in find_personal_data(source).collect()}
+    assert rows == {text: [found] if found else [] for text, found in texts.items()} | {text: [] for text in numbers}
+    masked = {r.text for r in mask_personal_data(source).collect()}
+    assert {"password=<secret>", "token=<secret>", "monkey: banana"} <= masked
+
+
 def test_languages_are_told_apart(spark):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     english, german = "the house and the water of that morning", "das haus und der morgen nicht über wasser"

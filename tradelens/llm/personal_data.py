@@ -25,11 +25,20 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9]|[A-Z]{16})[A-Za-z0-9]{16,}+"
 
 #: Words that name a secret right before it, and beginnings that providers give their keys.
-SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "key", "apikey", "credential", "bearer")
-KEY_BEGINNINGS = ("AKIA", "ASIA", "ghp", "gho", "glpat", "xoxb", "xoxp", "sk", "AIza")
+SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "key", "apikey", "credential", "credentials", "bearer")
+KEY_BEGINNINGS = ("AKIA", "ASIA", "ghp_", "gho_", "glpat-", "xoxb-", "xoxp-", "sk-", "sk_", "AIza")
+#: A name as a word of its own or the end of one, as in DB_PASSWORD or accessToken, but not the end of "monkey".
+NAMED = rf"(?:(?i:{'|'.join(name for name in SECRET_NAMES if name != 'key')})|(?<![A-Za-z])(?i:key)|(?<=[a-z])Key|(?<=[A-Z])KEY)"
+#: What is assigned to such a name, whatever its length: all between quotes, or up to white space or a closing mark.
+#: The short checks come first, as they rule out nearly every place.
+ASSIGNED = (rf"(?<=[=:\s\"'])(?<=[=:]\s{{0,3}}[\"']?)(?<={NAMED}[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?)"
+            r"(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|[^\s\"'`,;<>(){}\[\]]*[^\s\"'`,;<>(){}\[\].:?=])")
+#: Long runs with a digit, of capitals, or with a known beginning.
+TOKEN = (r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{16})"
+         rf"(?=[A-Za-z_-]*+[0-9]|[A-Z]{{16}}|{'|'.join(KEY_BEGINNINGS)})[A-Za-z0-9_-]++")
+SECRET = f"{ASSIGNED}|{TOKEN}"
 
 
 def digits(match: Column) -> Column:
@@ -71,7 +80,7 @@ def features(piece: Column) -> dict[str, Column]:
     """What the classifier knows of a candidate."""
     match, before = piece["match"], F.lower(F.right(piece["before"], F.lit(16)))
     return {
-        "digits_only": match.rlike("^[0-9]+$"), "capitals": match.rlike("^[A-Z0-9]*[A-Z][A-Z0-9]*$"),
+        "digits_only": match.rlike("^[0-9_-]+$"), "capitals": match.rlike("^[A-Z0-9]*[A-Z][A-Z0-9]*$"),
         "hexadecimal": match.rlike("^[0-9a-f]*[a-f][0-9a-f]*$"), "long": F.length(match) >= 32,
         "known_beginning": match.rlike(f"^({'|'.join(KEY_BEGINNINGS)})"), "assigned": before.rlike("[=:]\\s*[\"']?$"),
         "named": before.rlike(f"({'|'.join(SECRET_NAMES)})\\W*$"),
@@ -79,11 +88,14 @@ def features(piece: Column) -> dict[str, Column]:
 
 
 def votes(of: dict[str, Column]) -> dict[str, Column]:
-    """Three voters' opinions: 1 a secret, 0 none, null no opinion."""
+    """Three voters' opinions: 1 a secret, 0 none, null no opinion.
+
+    A key with a known beginning needs no assignment, so the context then says nothing against it.
+    """
     return {
-        "pattern": F.when(of["digits_only"], 0).when(of["hexadecimal"] | of["capitals"], 1),
+        "pattern": F.when(of["digits_only"], 0).when(of["hexadecimal"] | of["capitals"] | of["known_beginning"], 1),
         "word_list": F.when(of["named"] | of["known_beginning"], 1).when(of["digits_only"], 0),
-        "context": F.when(of["assigned"], 1).otherwise(0),
+        "context": F.when(of["assigned"], 1).when(~of["known_beginning"], 0),
     }
 
 
@@ -113,7 +125,7 @@ def estimate_labels(counted: list[tuple[tuple[int | None, ...], int]], rounds: i
     return likely
 
 
-def fit_classifier(rows: list[tuple[tuple[float, ...], float, int]], steps: int = 500, rate: float = 1.0) -> list[float]:
+def fit_classifier(rows: list[tuple[tuple[float, ...], float, float]], steps: int = 500, rate: float = 1.0) -> list[float]:
     """Logistic weights (the last is the constant) for rows of features, likelihood and count."""
     weights, total = [0.0] * (len(rows[0][0]) + 1), sum(count for *_, count in rows)
     for _ in range(steps):
@@ -141,7 +153,8 @@ def learn_secrets(documents: DataFrame) -> list[float] | None:
     if not found:
         return None
     likely = estimate_labels([(tuple(row["votes"]), row["count"]) for row in found])
-    return fit_classifier([(tuple(row["known"]), likely[tuple(row["votes"])], row["count"]) for row in found])
+    # By the logarithm, a few keys still count among millions of plain numbers.
+    return fit_classifier([(tuple(row["known"]), likely[tuple(row["votes"])], math.log1p(row["count"])) for row in found])
 
 
 def is_secret(weights: list[float] | None):
