@@ -49,6 +49,19 @@ def test_near_copies_match_all_pairs(spark):
     assert similar_documents(documents(spark, [])).count() == 0
 
 
+def test_near_copies_without_a_doc_id_are_linked(spark):
+    texts = documents(spark, [prose(1, 80), near(prose(1, 80), 1), prose(2), near(prose(1, 80), 2)])
+    unnamed = texts.selectExpr("if(doc_id = 3, 3, null) as doc_id", "text", "'extra' as component_id")
+    assert sorted(str(r.component_id) for r in similar_documents(unnamed).collect()) == ["3", "3", "3", "None"]
+
+
+def test_template_texts_do_not_meet_all_others(spark):
+    # Made up: texts that share most of their words, but too few to be near copies.
+    template = prose(5, 88)
+    texts = documents(spark, [template + " " + prose(100 + k, 12) for k in range(600)])
+    assert similar_documents(texts).where("component_id <> doc_id").isEmpty()
+
+
 def without_repeats(texts):
     data, first = [(t or "").encode() for t in texts], {}
     for i, text in enumerate(data):

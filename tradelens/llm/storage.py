@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.sinks.writers import work_root
 
@@ -15,6 +15,24 @@ def new_folder(df: DataFrame, name: str) -> str:
     return os.path.join(work_root(df.sparkSession), "tradelens-llm", f"{name}-{uuid.uuid4().hex}")
 
 
+class WorkTables:
+    """Tables that one run writes for its own later steps, and removes when no step reads them any more."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        self.folders[name] = new_folder(df, name)
+        df.write.parquet(self.folders[name])
+        return self.spark.read.schema(df.schema).parquet(self.folders[name])
+
+    def remove(self, *names: str) -> None:
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folders.pop(name))
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once and read it back.
 
