@@ -30,7 +30,7 @@ COUNT_BITS = 21
 #: What a word does in a branch.
 HELD, ASKS_AT_HOME, ASKS_ABROAD = range(3)
 #: Partial matches that a search follows at once, and characters compared at once.
-FOLLOWED, COMPARED = 1 << 18, 1 << 23
+FOLLOWED, COMPARED = 1 << 16, 1 << 21
 
 
 def letter_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,7 +56,7 @@ def letter_runs(texts: pa.Array) -> WordBatch:
 def count_words(documents: DataFrame, shortest: int = 5, least: int = 3) -> DataFrame:
     """Words of ``shortest`` characters or more that stand ``least`` times or more in all texts: word, n."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, "text", 16 << 20):
+        for batch in text_batches(batches, "text", 4 << 20):
             runs = letter_runs(batch.column("text"))
             number = np.bincount(runs.codes, minlength=len(runs.words))
             yield pa.RecordBatch.from_arrays([runs.words.cast(pa.string()), pa.array(number)], ["word", "n"])
@@ -158,10 +158,10 @@ def one_edit_apart(a: np.ndarray, a_length: np.ndarray, b: np.ndarray, b_length:
     differ = a != b
     near = (a_length == b_length) & (differ.sum(axis=1) == 1)
     first = differ.argmax(axis=1)
-    places = np.arange(1, a.shape[1])
     for short, long, is_case in ((a, b, a_length + 1 == b_length), (b, a, b_length + 1 == a_length)):
         case = np.flatnonzero(is_case)
-        last = ((short[case, :-1] != long[case, 1:]) * places).max(axis=1, initial=0)  # counted from 1
+        shifted = (short[case, :-1] != long[case, 1:])[:, ::-1]
+        last = np.where(shifted.any(axis=1), shifted.shape[1] - shifted.argmax(axis=1), 0)  # counted from 1
         near[case] = last <= first[case]
     return near
 
