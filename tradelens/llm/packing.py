@@ -42,7 +42,7 @@ class TextEncoder:
     replaced.
     """
 
-    def __init__(self, path: str, keep: int = 300_000):
+    def __init__(self, path: str, keep: int = 100_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
@@ -84,7 +84,7 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
-    """The encoder of this Python process, which keeps what earlier tasks have encoded."""
+    """The encoder of this Python process; tasks empty it when they end."""
     return TextEncoder(path)
 
 
@@ -100,7 +100,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, longest: int = 4
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
-        for batch in text_batches(batches, "text", 4 << 20):
+        for batch in text_batches(batches, "text", 2 << 20):
             rows = []
             ids, starts = encoder.encode(batch.column("text"))
             ids, starts = ids.tobytes(), starts.tolist()
@@ -114,6 +114,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, longest: int = 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64()] * 5 + [pa.binary()])],
                 ["doc_id", "start", "length", "doc_tokens", "loss_tokens", "ids"])
+        encoder.known = {}
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id long, start long, length long, doc_tokens long, loss_tokens long, ids binary")

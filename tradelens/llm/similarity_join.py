@@ -128,8 +128,8 @@ def signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def size_class(size: str) -> str:
-    """SQL for a number that never falls as ``size`` grows: the size itself up to 63, then 32 steps per doubling."""
-    return f"32 * greatest(length(bin({size})) - 6, 0) + shiftright({size}, greatest(length(bin({size})) - 6, 0))"
+    """SQL for a number that never falls as ``size`` grows: the size itself up to 15, then 8 steps per doubling."""
+    return f"8 * greatest(length(bin({size})) - 4, 0) + shiftright({size}, greatest(length(bin({size})) - 4, 0))"
 
 
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
