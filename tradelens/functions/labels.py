@@ -77,6 +77,11 @@ def fixed_text(value: Column, decimals: int) -> Column:
     return F.call_function("format_number", value.cast("double"), F.lit(pattern))
 
 
+def grouped_text(value: Column) -> Column:
+    """A number rounded to a whole one (halves to even) as text with commas between groups of three digits."""
+    return F.call_function("format_number", value.cast("double"), F.lit("#,##0"))
+
+
 def format_metric(value: Column, style: str) -> Column:
     """Display text for an indicator.
 

@@ -35,11 +35,6 @@ def plain_pct(num: Column, den: Column) -> Column:
     return plain_ratio(num, den) * F.lit(100.0)
 
 
-def guarded_ratio(num: Column, den: Column) -> Column:
-    """``num / den``, 0 when ``den`` is not positive."""
-    return F.when(den > 0, _d(num) / _d(den)).otherwise(F.lit(0.0))
-
-
 def growth_pct(old: Column, new: Column) -> Column:
     """Smoothed growth ``(new - old) / (old + 1) * 100``, NULL when ``old`` is -1."""
     return F.try_divide(_d(new - old), _d(old) + F.lit(1.0)) * F.lit(100.0)

@@ -66,6 +66,25 @@ def total_cagr(panel: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> D
     )
 
 
+def balance_outlook(panel: DataFrame, horizon: int = 2030, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> DataFrame:
+    """Imports and exports projected to ``horizon`` at current growth, and the years until they balance.
+
+    ``years_to_balance`` counts from ``y1``. It is 0 for balanced trade and
+    null if the gap never closes.
+    """
+    e = _endpoints(panel, PAIR, y0, y1).select(
+        *PAIR, F.col("m1").alias("imports"), F.col("x1").alias("exports"),
+        cagr(F.col("m0"), F.col("m1"), y1 - y0).alias("import_cagr"), cagr(F.col("x0"), F.col("x1"), y1 - y0).alias("export_cagr"))
+    growth = {side: 1 + F.col(f"{side}_cagr") / 100 for side in ("import", "export")}
+    closing = F.abs(F.col("export_cagr") - F.col("import_cagr")) > 1e-9
+    years = F.when(closing & (F.col("imports") > 0) & (F.col("exports") > 0), F.log(
+        F.col("imports").cast("double") / F.col("exports").cast("double")) / F.log(growth["export"] / growth["import"]))
+    return e.select(
+        "*", *((F.col(f"{side}s").cast("double") * F.pow(growth[side], F.lit(horizon - y1))).alias(f"projected_{side}s")
+               for side in growth),
+        F.when(F.col("imports") == F.col("exports"), 0.0).when(years >= 0, years).alias("years_to_balance"))
+
+
 def sector_cagr(panel: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR) -> DataFrame:
     """Compound annual growth per macro-sector, with last-year figures.
 

@@ -54,14 +54,14 @@ def _in_range(flows: DataFrame, y0: int, y1: int) -> DataFrame:
     return flows.filter(F.col("year").between(y0, y1))
 
 
-def _cells(flows: DataFrame, years: list[int]) -> DataFrame:
-    """Wide yearly sums per (reporter, partner, chapter), world partner included."""
+def _cells(flows: DataFrame, years: list[int], by: tuple[str, ...] = ()) -> DataFrame:
+    """Wide yearly sums per (reporter, partner, chapter) and ``by``, world partner included."""
     aggs = []
     for y in years:
         aggs.append(_yearly_sum("M", y).alias(f"m_{y}"))
         aggs.append(_yearly_sum("X", y).alias(f"x_{y}"))
     aggs.append(F.max(F.col("partner") == WORLD).alias("_world"))
-    return _in_range(flows, years[0], years[-1]).groupBy("reporter", "partner", "chapter").agg(*aggs)
+    return _in_range(flows, years[0], years[-1]).groupBy(*by, "reporter", "partner", "chapter").agg(*aggs)
 
 
 def _world_wide(cells: DataFrame, years: list[int]) -> DataFrame:
@@ -117,17 +117,17 @@ def bilateral_alignment(flows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_Y
     return by_year.withColumn("label", label).drop("_import_label", "_export_label")
 
 
-def _with_world_sums(cells: DataFrame, years: list[int]) -> DataFrame:
+def _with_world_sums(cells: DataFrame, years: list[int], by: tuple[str, ...] = ()) -> DataFrame:
     """Wide yearly sums with those of both countries' trade with the world beside them."""
     world_x = {y: F.when(F.col("_world"), F.col(f"x_{y}")) for y in years}
     world_m = {y: F.when(F.col("_world"), F.col(f"m_{y}")) for y in years}
     # A reporter's world row shares (reporter, chapter) with its bilateral rows.
-    same_reporter = Window.partitionBy("reporter", "chapter")
+    same_reporter = Window.partitionBy(*by, "reporter", "chapter")
     # The partner's world row is (partner, WLD, chapter): keyed by the partner
     # for bilateral rows and by the reporter for world rows, it falls in the
     # same window as every bilateral row naming that partner.
     country = F.when(F.col("_world"), F.col("reporter")).otherwise(F.col("partner"))
-    same_partner = Window.partitionBy("_country", "chapter")
+    same_partner = Window.partitionBy(*by, "_country", "chapter")
     return cells.select(
         "*",
         *[F.max(world_x[y]).over(same_reporter).alias(f"wx_{y}") for y in years],
@@ -139,45 +139,30 @@ def _with_world_sums(cells: DataFrame, years: list[int]) -> DataFrame:
 WORLD_SERIES = {"reporter_world_exports": "wx", "reporter_world_imports": "wm", "partner_world_exports": "pwx"}
 
 
-def build_panel(flows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR, world: bool = True) -> DataFrame:
+def build_panel(flows: DataFrame, y0: int = FIRST_YEAR, y1: int = LAST_YEAR, world: bool = True,
+                by: tuple[str, ...] = ()) -> DataFrame:
     """The panel of every pair with a bilateral figure in ``y0..y1``.
 
     Rows: every (reporter, partner, chapter) with any bilateral figure in
     the range, in every year of the range; absent values are 0. World
     series: the reporter's exports and imports to ``WLD`` and the partner's
     own exports to ``WLD`` for the chapter and year. With ``world`` false
-    their columns and the work for them are left out.
+    their columns and the work for them are left out. ``by`` names columns of
+    ``flows`` whose values have a panel each.
     """
     years = year_range(y0, y1)
-    cells = _cells(flows, years)
+    cells = _cells(flows, years, by)
     series = {"imports": "m", "exports": "x"}
     if world:
-        cells = _with_world_sums(cells, years)
+        cells = _with_world_sums(cells, years, by)
         series |= WORLD_SERIES
     rows = F.inline(F.array(*[
         F.struct(F.lit(y).alias("year"), *[as_amount(F.col(f"{short}_{y}")).alias(name) for name, short in series.items()])
         for y in years
     ]))
-    long = cells.filter(~F.col("_world")).select("reporter", "partner", "chapter", rows)
+    long = cells.filter(~F.col("_world")).select(*by, "reporter", "partner", "chapter", rows)
     long = long.withColumn("balance", (F.col("exports") - F.col("imports")).cast(SUM_TYPE))
-    return classify(long).select(*[c for c in PANEL_COLUMNS if world or c not in WORLD_SERIES])
-
-
-def unpivot_years(df: DataFrame, ids: list[str], prefix: str, value_name: str = "value") -> DataFrame:
-    """Wide ``<prefix><year>`` columns to ``(year, value)`` rows."""
-    cols = [c for c in df.columns if c.startswith(prefix) and c[len(prefix):].isdigit()]
-    long = df.unpivot(ids, cols, "year", value_name)
-    return long.withColumn("year", F.regexp_replace("year", f"^{prefix}", "").cast("int"))
-
-
-def pivot_years(df: DataFrame, index: list[str], value: str, years: list[int], prefix: str) -> DataFrame:
-    """Long ``(year, value)`` rows to one ``<prefix><year>`` column per year.
-
-    Passing the years avoids a job that discovers them; years without rows
-    are 0.
-    """
-    wide = df.groupBy(*index).pivot("year", years).agg(F.sum(value))
-    return wide.select(*index, *[as_amount(F.col(str(y))).alias(f"{prefix}{y}") for y in years])
+    return classify(long).select(*by, *[c for c in PANEL_COLUMNS if world or c not in WORLD_SERIES])
 
 
 FILE_PANEL_COLUMNS = [

@@ -9,9 +9,11 @@ exchanges.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import balance, catalogue, growth, mirror, ranking, reports, structure
+from tradelens.operators import anomalies, balance, catalogue, complexity, growth, mirror, ranking, reports, structure
 from tradelens.operators import panel as panel_ops
 from tradelens.operators.panel import FIRST_YEAR, LAST_YEAR
 from tradelens.sources import flow_records as feed
@@ -70,6 +72,36 @@ def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.product_catalogue(current_flows(spark, data_dir))
 
 
+def unusual_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.unusual_figures(current_flows(spark, data_dir))
+
+
+AS_OF_DATES = (date(2023, 1, 1), date(2024, 1, 1), date(2025, 1, 1), date(2026, 1, 1))
+
+
+def panel_as_of(spark: SparkSession, data_dir: str, dates: tuple[date, ...] = AS_OF_DATES) -> DataFrame:
+    """The panel as it was known at the start of each of ``dates``."""
+    return panel_ops.build_panel(feed.figures_as_of(read_feed(spark, data_dir), [*dates]), by=("as_of",))
+
+
+# What countries are good at.
+
+def country_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complexity.country_exports(mirror_filled_flows(spark, data_dir))
+
+
+def product_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complexity.product_proximity(complexity.advantages(country_exports(spark, data_dir)))
+
+
+def economic_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complexity.economic_complexity(complexity.advantages(country_exports(spark, data_dir)))
+
+
+def diversification_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complexity.diversification_options(country_exports(spark, data_dir))
+
+
 def world_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.world_series(current_flows(spark, data_dir))
 
@@ -88,6 +120,10 @@ def total_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.total_cagr(load_panel(spark, data_dir))
 
 
+def balance_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.balance_outlook(load_panel(spark, data_dir))
+
+
 def product_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.product_growth(load_panel(spark, data_dir))
 
@@ -216,6 +252,10 @@ def formatted_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.formatted_key_findings(reports.key_findings(load_panel(spark, data_dir, world=True)))
 
 
+def product_highlights_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_highlights_text(load_panel(spark, data_dir), product_catalogue(spark, data_dir))
+
+
 def sector_breakdown_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sector_breakdown_text(load_panel(spark, data_dir))
 

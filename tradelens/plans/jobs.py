@@ -9,6 +9,7 @@ from the written table, not from a recomputation of the feed.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -129,41 +130,51 @@ def report_bundle_tables(panel: DataFrame, products: DataFrame, y0: int = FIRST_
     }
 
 
-def _flows_and_panel(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class ReportInputs:
+    """Stored tables that all report jobs start from: the panel and the product catalogue."""
+
+    panel: DataFrame
+    products: DataFrame
+
+
+def report_inputs(spark: SparkSession, data_dir: str, job: str = "report_inputs") -> ReportInputs:
+    """Clean the feed of ``data_dir`` and write the panel and the product catalogue.
+
+    Pass the result to several report jobs, and the feed is read only here.
+    """
     root = dataset_root(spark, data_dir, job)
     flows = clean_feed(
         spark, feed_plans.read_feed(spark, data_dir),
         os.path.join(root, FLOWS_TABLE), os.path.join(root, QUARANTINE_TABLE),
     )
-    return flows, write_panel(spark, flows, os.path.join(root, PANEL_TABLE))
-
+    products = os.path.join(root, "products")
+    panel, _ = run_concurrently([lambda: write_panel(spark, flows, os.path.join(root, PANEL_TABLE)),
+                                 lambda: write_table(product_catalogue(flows), products)])
+    return ReportInputs(panel, spark.read.parquet(products))
 
-def _write_product_list(spark: SparkSession, flows: DataFrame, data_dir: str, job: str) -> DataFrame:
-    """Write the product catalogue once for all tables that take labels from it."""
-    path = os.path.join(dataset_root(spark, data_dir, job), "products")
-    write_table(product_catalogue(flows), path)
-    return spark.read.parquet(path)
 
+def report_bundle(spark: SparkSession, data_dir: str, inputs: ReportInputs | None = None) -> DataFrame:
+    """Write the five report tables per reporter to one folder; list them.
 
-def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five report tables per reporter to one folder; list them."""
-    flows, panel = _flows_and_panel(spark, data_dir, "report_bundle")
-    products = _write_product_list(spark, flows, data_dir, "report_bundle")
+    Without ``inputs`` they are built from the feed first.
+    """
+    inputs = inputs or report_inputs(spark, data_dir, "report_bundle")
     path = os.path.join(dataset_root(spark, data_dir, "report_bundle"), "report_bundle")
-    return _manifest(spark, write_report_bundle(report_bundle_tables(panel, products), path))
+    return _manifest(spark, write_report_bundle(report_bundle_tables(inputs.panel, inputs.products), path))
 
 
-def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def descriptive_report(spark: SparkSession, data_dir: str, inputs: ReportInputs | None = None) -> DataFrame:
     """The descriptive analysis of every pair, written as report tables.
 
-    Cleans the feed, writes the panel, then every descriptive summary and
+    Starts from ``inputs``, or else from the feed. Writes every summary and
     ranking (yearly totals, sector balances, trends, the balance matrix,
     top products, composition, dependency, coverage, the scoreboard and the
     dashboard series) plus the five-table report bundle. Returns the list of
     written tables with their row counts.
     """
-    flows, panel = _flows_and_panel(spark, data_dir, "descriptive_report")
-    products = _write_product_list(spark, flows, data_dir, "descriptive_report")
+    inputs = inputs or report_inputs(spark, data_dir, "descriptive_report")
+    panel, products = inputs.panel, inputs.products
     root = dataset_root(spark, data_dir, "descriptive_report")
     out = os.path.join(root, "descriptive_report")
     tables = {
@@ -192,15 +203,15 @@ def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _manifest(spark, written)
 
 
-def index_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_report(spark: SparkSession, data_dir: str, inputs: ReportInputs | None = None) -> DataFrame:
     """Growth, concentration and comparative advantage indices of every pair.
 
-    Writes total and sector CAGR, the competitiveness matrix, HHI, RCA and
+    Starts from ``inputs``, or else from the feed. Writes total and sector CAGR, the competitiveness matrix, HHI, RCA and
     strong RCA, the balance waterfall, the opportunity gap, top export
     shares, the key findings with their display text, and the sector
     summary as headed CSV. Returns the list of written tables.
     """
-    _, panel = _flows_and_panel(spark, data_dir, "index_report")
+    panel = (inputs or report_inputs(spark, data_dir, "index_report")).panel
     root = dataset_root(spark, data_dir, "index_report")
     out = os.path.join(root, "index_report")
     findings = reports.key_findings(panel)

@@ -3,8 +3,8 @@
 Each analysis has a ``sql/<name>.sql`` file stating what it returns as one
 SELECT over the input tables (registered as views under their own names).
 The first line names the shared steps it reads: ``classes`` (sectors of the
-chapters), ``flows`` (the current figures of the feed, with ``classes``) or
-``panel`` (which reads both). This module puts those shared steps in front as
+chapters), ``flows`` (the current figures of the feed, with ``classes``),
+``panel`` or ``exports`` (what countries are good at), which read both. This module puts those shared steps in front as
 common table expressions.
 """
 
@@ -14,7 +14,8 @@ import os
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
-_SHARED = {"classes": ["_classes"], "flows": ["_flows", "_classes"], "panel": ["_flows", "_classes", "_panel"], "none": []}
+_SHARED = {"classes": ["_classes"], "flows": ["_flows", "_classes"], "panel": ["_flows", "_classes", "_panel"],
+           "exports": ["_flows", "_classes", "_exports"], "none": []}
 
 
 def _read(name: str) -> str:

@@ -15,6 +15,8 @@ times reaches its reducer only once per map task.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,6 +139,18 @@ def clean_flow_records(records: DataFrame) -> DataFrame:
     return keep_current(accepted_rows(records), FIGURE_KEY)
 
 
+def figures_as_of(records: DataFrame, dates: list[date]) -> DataFrame:
+    """The figures as they stood at the start (UTC) of each of ``dates``, named by ``as_of``.
+
+    Every row counts for the dates on or after its arrival, and per date the
+    current one of them is kept; copies combine before the shuffle.
+    """
+    moments = F.array(*(F.struct(F.lit(day).alias("as_of"), F.lit(datetime(day.year, day.month, day.day, tzinfo=timezone.utc)).alias("moment"))
+                        for day in sorted(set(dates))))
+    rows = accepted_rows(records).withColumn("_known", F.filter(moments, lambda known: known["moment"] >= F.col("received_at")))
+    return keep_current(rows.select("*", F.inline("_known")).drop("_known", "moment"), [*FIGURE_KEY, "as_of"])
+
+
 def figures_with_estimates(records: DataFrame) -> DataFrame:
     """Current figures with ``is_mirror``: true if estimated from the partner's declarations."""
     n = normalize_records(records).filter(F.col("reason").isNull() & ~F.col("is_total"))
