@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import anomalies, balance, catalogue, complexity, growth, mirror, ranking, reports, structure
+from tradelens.operators import anomalies, balance, catalogue, complexity, growth, mirror, ranking, reports, structure, trade_matrix
 from tradelens.operators import panel as panel_ops
 from tradelens.operators.panel import FIRST_YEAR, LAST_YEAR
 from tradelens.sources import flow_records as feed
@@ -84,6 +84,14 @@ def panel_as_of(spark: SparkSession, data_dir: str, dates: tuple[date, ...] = AS
     return panel_ops.build_panel(feed.figures_as_of(read_feed(spark, data_dir), [*dates]), by=("as_of",))
 
 
+def reconciled_trade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trade_matrix.reconciled_trade_matrix(mirror_filled_flows(spark, data_dir))
+
+
+def trade_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trade_matrix.trade_expectation(mirror_filled_flows(spark, data_dir), read_table(spark, data_dir, "countries"))
+
+
 # What countries are good at.
 
 def country_exports(spark: SparkSession, data_dir: str) -> DataFrame:
