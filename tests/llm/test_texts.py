@@ -199,6 +199,19 @@ def test_toxicity_is_learned_and_clean_texts_stay(spark):
     assert {r.doc_id for r in graded if r.toxic} == {*range(0, 120, 4)}
 
 
+def test_toxicity_is_found_in_a_rare_language(spark):
+    # The insults are made up; in the rare language each text has another form of one word.
+    texts = [prose(s) + (" you grumblewort" if s % 4 == 0 else "") for s in range(400)]
+    texts += [" ".join(f"ñu{w}o" for w in prose(s).split()) + (f" bomentec{s}ado" if s % 2 else "") for s in range(40)]
+    toxic = [int("grumblewort" in text or "bomentec" in text) for text in texts]
+    learned = learn_severity(documents(spark, texts), spark.createDataFrame(
+        [(i, label) for i, label in enumerate(toxic) if i % 3], "doc_id long, toxic int"))
+    found = {r.doc_id for r in grade_toxicity(documents(spark, texts), learned).where("toxic").collect()}
+    for language in (range(400), range(400, 440)):
+        held_out = [i for i in language if i % 3 == 0]
+        assert {i for i in held_out if toxic[i]} == {i for i in held_out if i in found}
+
+
 @pytest.mark.parametrize("rows", [[], [None]])
 def test_empty_tables(spark, rows):
     source = documents(spark, rows)

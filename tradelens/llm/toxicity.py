@@ -8,6 +8,8 @@ its words, which carry inflected forms that no labelled text holds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from tradelens.llm.words import BY_PUNCTUATION, split_words, text_batches
 from tradelens.sources.tables import read_table
 
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 
 
 def logistic(x: np.ndarray) -> np.ndarray:
@@ -46,6 +48,12 @@ def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.
     return (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.uint32)
 
 
+def numbered(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features and each one's place among them, with less memory than ``np.unique`` takes for it."""
+    kinds = np.unique(features)
+    return kinds, np.concatenate([np.searchsorted(kinds, part).astype(np.int32) for part in np.array_split(features, 16)])
+
+
 def copy_weights(rows: np.ndarray, features: np.ndarray, texts: int) -> np.ndarray:
     """Weight of each text such that a text and its near copies together count about once.
 
@@ -100,7 +108,7 @@ def fit_ordinal(rows: np.ndarray, features: np.ndarray, count: int, grades: np.n
     return parameters[:count], thresholds(parameters)
 
 
-def learn_severity(documents: DataFrame, labels: DataFrame, per_label: int = 3000, least_texts: int = 5) -> DataFrame:
+def learn_severity(documents: DataFrame, labels: DataFrame, per_label: int = 3000, least_texts: int = 3) -> DataFrame:
     """Fit on the ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) marks as toxic, 1, or not, 0.
 
     Learns from ``per_label`` texts of each label at most, chosen by a hash of doc_id.
@@ -111,14 +119,14 @@ def learn_severity(documents: DataFrame, labels: DataFrame, per_label: int = 300
     def fit(sample: pa.Table) -> pa.Table:
         toxic = sample.column("toxic").to_numpy().astype(np.int64)
         parts, before = [], 0
-        for batch in text_batches(iter(sample.to_batches()), "text", 4 << 20):
+        for batch in text_batches(iter(sample.to_batches()), "text", 2 << 20):
             rows, features = text_features(batch.column("text"))
             parts.append((rows + before, features))
             before += batch.num_rows
         rows, features = (np.concatenate(part) for part in zip(*parts))
         del parts
-        kinds, places, texts = np.unique(features, return_inverse=True, return_counts=True)
-        rare = (texts <= max(20, len(toxic) // 50))[places]
+        kinds, places = numbered(features)
+        rare = (np.bincount(places) <= max(20, len(toxic) // 50))[places]
         weight = copy_weights(rows[rare], features[rare], len(toxic))
         kept = telltale_features(toxic, weight, rows, places, len(kinds), least_texts)
         used, place = kept[places], np.cumsum(kept) - 1
@@ -127,8 +135,16 @@ def learn_severity(documents: DataFrame, labels: DataFrame, per_label: int = 300
         weights, thresholds = fit_ordinal(rows, places, int(kept.sum()), grades, weight)
         return pa.table({"features": [kinds[kept].astype(np.int64)], "weights": [weights], "thresholds": [thresholds]})
 
+    def cut_off(number: int) -> int:
+        """A hash below which somewhat more than ``per_label`` of ``number`` ids lie."""
+        return min(round((min(1, (1.2 * per_label + 100) / number) - 0.5) * 2**64), 2**63 - 1)
+
     place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
     usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct().join(documents.select("doc_id"), "doc_id", "left_semi")
+    # Only ids with small hashes are put in order, so no task sorts a whole label.
+    small = [(F.col("toxic") == label) & (F.xxhash64("doc_id") <= cut_off(number))
+             for label, number in usable.groupBy("toxic").count().collect()]
+    usable = usable.where(reduce(or_, small, F.lit(False)))
     chosen = usable.withColumn("place", place).where(F.col("place") <= per_label).drop("place")
     return (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").groupBy()
             .applyInArrow(fit, "features array<long>, weights array<double>, thresholds array<double>"))
@@ -147,7 +163,7 @@ def grade_toxicity(documents: DataFrame, model: DataFrame) -> DataFrame:
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, weights, thresholds = shared.value
-        for batch in text_batches(batches, "text", 4 << 20):
+        for batch in text_batches(batches, "text", 2 << 20):
             rows, found = text_features(batch.column("text"), features)
             score = np.bincount(rows, weights[found] if len(found) else None, batch.num_rows)
             above = logistic(score[:, None] - thresholds)
