@@ -28,9 +28,12 @@ class WorkTables:
         return self.spark.read.schema(df.schema).parquet(self.folders[name])
 
     def remove(self, *names: str) -> None:
+        """Delete these tables. Spark deletes the shuffle files of the steps that led to them when the driver
+        collects its garbage, so it is asked to."""
         for name in names:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folders.pop(name))
             path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        self.spark._jvm.System.gc()
 
 
 def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
