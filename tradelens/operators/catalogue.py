@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.codes import hs_chapter
@@ -12,6 +12,12 @@ from tradelens.operators.classify import classify
 _SPACES = r"[\s\p{Z}]+"
 
 
+def clean_label(raw: Column) -> Column:
+    """A submitted label with single spaces and no outer ones; null if nothing is left."""
+    label = F.trim(F.regexp_replace(raw, _SPACES, " "))
+    return F.when(label != "", label)
+
+
 def product_catalogue(flows: DataFrame) -> DataFrame:
     """Every product code of the current figures with its best label.
 
@@ -22,8 +28,7 @@ def product_catalogue(flows: DataFrame) -> DataFrame:
     Figures are counted per code and label first, so a common code reaches
     the second step as a few counts.
     """
-    label = F.trim(F.regexp_replace("label", _SPACES, " "))
-    counts = flows.groupBy("code", F.when(label != "", label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    counts = flows.groupBy("code", clean_label(F.col("label")).alias("label")).agg(F.count(F.lit(1)).alias("n"))
     with_chapters = counts.select(F.inline(F.array(
         F.struct("code", "label", "n"),
         F.struct(hs_chapter(F.col("code")).alias("code"), F.lit(None).cast("string").alias("label"), F.lit(0).cast("long").alias("n")),

@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import anomalies, balance, catalogue, complexity, growth, mirror, ranking, reports, structure, trade_matrix
+from tradelens.operators import anomalies, balance, catalogue, code_proposals, complexity, growth, mirror, ranking, reports, structure, trade_matrix
 from tradelens.operators import panel as panel_ops
 from tradelens.operators.panel import FIRST_YEAR, LAST_YEAR
 from tradelens.sources import flow_records as feed
@@ -72,6 +72,10 @@ def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.product_catalogue(current_flows(spark, data_dir))
 
 
+def missing_code_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return code_proposals.missing_code_proposals(read_feed(spark, data_dir), product_catalogue(spark, data_dir))
+
+
 def unusual_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.unusual_figures(current_flows(spark, data_dir))
 

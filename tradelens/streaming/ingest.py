@@ -23,9 +23,9 @@ from tradelens.sources.flow_records import FEED_SCHEMA
 from tradelens.sources.trade_files import FILES_SCHEMA
 
 
-def _start(stream: DataFrame, handler, checkpoint_location: str, available_now: bool,
-           interval: str) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_location)
+def start_batches(stream: DataFrame, handler, checkpoint_location: str, available_now: bool,
+           interval: str, output_mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
@@ -47,7 +47,7 @@ def start_feed_stream(spark: SparkSession, landing_path: str, flows_path: str, q
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_feed_batch(batch.sparkSession, batch, flows_path, quarantine_path, batch_id, partition_by)
 
-    return _start(stream, handle, checkpoint_location, available_now, interval)
+    return start_batches(stream, handle, checkpoint_location, available_now, interval)
 
 
 def start_report_stream(spark: SparkSession, landing_path: str, rows_path: str,
@@ -62,4 +62,4 @@ def start_report_stream(spark: SparkSession, landing_path: str, rows_path: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_report_batch(batch.sparkSession, batch, rows_path, quarantine_path, batch_id, y0, y1)
 
-    return _start(stream, handle, checkpoint_location, available_now, interval)
+    return start_batches(stream, handle, checkpoint_location, available_now, interval)
