@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from tradelens.llm.storage import spare_name
 from tradelens.llm.words import BY_WHITE_SPACE, split_words, text_batches
 from tradelens.sources.tables import read_table
 
@@ -158,10 +159,11 @@ def pack_examples(examples: DataFrame, buckets: int, max_tokens: int = 4096, max
     """
     examples = examples.drop("sequence_id", "offset")
     limits = np.array([max_tokens, max_segments, max_loss_tokens], np.int64)
+    order_name, bucket_name = spare_name(examples, "_order"), spare_name(examples, "_bucket")
 
     def pack_bucket(bucket: pa.Table) -> pa.Table:
-        number = bucket.column("__bucket")[0].as_py()
-        bucket = bucket.sort_by("__order").drop_columns(["__order", "__bucket"])
+        number = bucket.column(bucket_name)[0].as_py()
+        bucket = bucket.sort_by(order_name).drop_columns([order_name, bucket_name])
         length, loss = (pc.fill_null(bucket.column(c), 0).to_numpy() for c in ("length", "loss_tokens"))
         demands = np.stack([length, np.ones_like(length), loss], axis=1)
         if (demands > limits).any():
@@ -178,9 +180,9 @@ def pack_examples(examples: DataFrame, buckets: int, max_tokens: int = 4096, max
     schema = T.StructType([*examples.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
     # Row numbers spread equal examples, whatever their keys.
-    return (examples.withColumn("__order", F.monotonically_increasing_id())
-            .withColumn("__bucket", F.pmod(F.xxhash64("__order"), F.lit(buckets)))
-            .groupBy("__bucket").applyInArrow(pack_bucket, schema))
+    return (examples.withColumn(order_name, F.monotonically_increasing_id())
+            .withColumn(bucket_name, F.pmod(F.xxhash64(order_name), F.lit(buckets)))
+            .groupBy(bucket_name).applyInArrow(pack_bucket, schema))
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, max_tokens: int = 4096,

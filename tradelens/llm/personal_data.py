@@ -16,6 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.llm.storage import spare_name
 from tradelens.sources.tables import read_table
 
 # Possessive repeats and the checks of the character before keep the time linear in the text.
@@ -186,18 +187,20 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     kinds = deciders(documents)
     documents = documents.drop(*kinds)
-    cut = documents.withColumns({f"__{kind}": pieces(text, pattern) for kind, (pattern, _) in kinds.items()})
-    return cut.withColumns({kind: spans(F.col(f"__{kind}"), accepted) for kind, (_, accepted) in kinds.items()}).drop(
-        *(f"__{kind}" for kind in kinds))
+    names = {kind: spare_name(documents, f"_{kind}") for kind in kinds}
+    cut = documents.withColumns({names[kind]: pieces(text, pattern) for kind, (pattern, _) in kinds.items()})
+    return cut.withColumns({kind: spans(F.col(names[kind]), accepted) for kind, (_, accepted) in kinds.items()}).drop(
+        *names.values())
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """Replace every span in ``text`` by its kind in angle brackets, such as ``<email>``; null stays null."""
+    name = spare_name(documents, "_cut")
     for kind, (pattern, accepted) in deciders(documents).items():
-        cut = documents.withColumn("__cut", pieces(F.col("text"), pattern))
-        masked = F.transform("__cut", lambda piece: F.concat(piece["before"], F.when(
+        cut = documents.withColumn(name, pieces(F.col("text"), pattern))
+        masked = F.transform(name, lambda piece: F.concat(piece["before"], F.when(
             piece["match"].isNull(), "").when(accepted(piece), f"<{kind}>").otherwise(piece["match"])))
-        documents = cut.withColumn("text", F.array_join(masked, "")).drop("__cut")
+        documents = cut.withColumn("text", F.array_join(masked, "")).drop(name)
     return documents
 
 
@@ -214,4 +217,4 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
                         F.sha2(written(PATTERNS), 256).alias("base_sha256"),
-                        written([*PATTERNS, "secret"]).alias("spans"))
+                        written([*PATTERNS, "secret"]).alias("spans"), F.size("secret").cast("long").alias("n_secret"))

@@ -309,12 +309,12 @@ def remove_repeats(documents: DataFrame, length: int = 50, bucket_bytes: int = 1
     phrases = applied.where("phrase is not null")
     crowded = stored(phrases.groupBy("trigger").agg(F.sum(F.octet_length("phrase") - (length - 1)).alias("passages"))
                      .where(F.col("passages") > trigger_passages).select("trigger"), "crowded-triggers")
-    windows = (phrases.join(F.broadcast(crowded), "trigger", "left_anti").withColumn("bucket", F.pmod("trigger", F.lit(buckets)))
+    windows = (phrases.join(crowded, "trigger", "left_anti").withColumn("bucket", F.pmod("trigger", F.lit(buckets)))
                .groupBy("bucket").applyInArrow(lambda rows: sort_suffixes(rows, length),
                                                "doc_id long, text_hash long, spans binary"))
     spans = applied.where("spans is not null").select(*key, "spans").union(windows)
     if not crowded.isEmpty():
-        spans = spans.union(group_passages(phrases.join(F.broadcast(crowded), "trigger", "left_semi"), length))
+        spans = spans.union(group_passages(phrases.join(crowded, "trigger", "left_semi"), length))
     spans = spans.groupBy(*key).agg(F.collect_list("spans").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

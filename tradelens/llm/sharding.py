@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelens.llm.storage import stored
+from tradelens.llm.storage import spare_name, stored
 from tradelens.sources.tables import read_table
 
 
@@ -35,17 +35,18 @@ def shuffle_into_shards(records: DataFrame, keys: list[str], size: str, shards:
     text_bytes = records.agg(F.sum(F.octet_length(size))).first()[0] or 0
     buckets = max(1, math.ceil(text_bytes / bucket_bytes))
     order = F.xxhash64(F.lit(seed), *keys, size)
-    scattered = records.withColumns({"__order": order, "__bucket": F.pmod(order, F.lit(buckets)).cast("int")})
+    order_name, bucket_name = spare_name(records, "_order"), spare_name(records, "_bucket")
+    scattered = records.withColumns({order_name: order, bucket_name: F.pmod(order, F.lit(buckets)).cast("int")})
     # One count for each memory-sized bucket: a few bytes for every bucket_bytes of data.
     counts = np.zeros(buckets, np.int64)
-    for bucket, n in scattered.groupBy("__bucket").count().collect():
+    for bucket, n in scattered.groupBy(bucket_name).count().collect():
         counts[bucket] = n
     firsts = np.cumsum(counts) - counts
     cuts = np.arange(shards + 1) * int(counts.sum()) // shards
 
     def shuffle_bucket(bucket: pa.Table) -> pa.Table:
-        number = bucket.column("__bucket")[0].as_py()
-        bucket = bucket.sort_by("__order").drop_columns(["__order", "__bucket"])
+        number = bucket.column(bucket_name)[0].as_py()
+        bucket = bucket.sort_by(order_name).drop_columns([order_name, bucket_name])
         # Generator.permutation is a Fisher-Yates shuffle.
         bucket = bucket.take(np.random.default_rng([seed, number]).permutation(bucket.num_rows))
         position = firsts[number] + np.arange(bucket.num_rows)
@@ -55,7 +56,7 @@ def shuffle_into_shards(records: DataFrame, keys: list[str], size: str, shards:
 
     schema = T.StructType([*records.schema.fields, T.StructField("shard", T.IntegerType()),
                            T.StructField("slot", T.LongType())])
-    return stored(scattered.groupBy("__bucket").applyInArrow(shuffle_bucket, schema), "shards", "shard")
+    return stored(scattered.groupBy(bucket_name).applyInArrow(shuffle_bucket, schema), "shards", "shard")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

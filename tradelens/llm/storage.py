@@ -1,4 +1,4 @@
-"""Intermediate tables in the folder that the whole cluster shares."""
+"""Intermediate tables in the folder that the whole cluster shares, and names for intermediate columns."""
 
 from __future__ import annotations
 
@@ -15,6 +15,14 @@ def new_folder(df: DataFrame, name: str) -> str:
     return os.path.join(work_root(df.sparkSession), "tradelens-llm", f"{name}-{uuid.uuid4().hex}")
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 class WorkTables:
     """Tables that one run writes for its own later steps, and removes when no step reads them any more."""
 

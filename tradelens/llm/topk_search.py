@@ -21,9 +21,9 @@ from tradelens.sources.tables import read_table
 
 
 def quantised(embeddings: DataFrame) -> DataFrame:
-    """vec_id and vector with components floor(256 * x); rows with null or non-finite components go."""
+    """vec_id and vector with components floor(256 * x); rows without an id, or with null or non-finite components, go."""
     unusable = F.exists("embedding", lambda x: F.coalesce(F.isnan(x) | (F.abs(x) == float("inf")), F.lit(True)))
-    return embeddings.where(F.col("embedding").isNotNull() & ~unusable).select(
+    return embeddings.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~unusable).select(
         F.col("vec_id").cast("long"),
         F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long")).alias("vector"))
 
@@ -80,6 +80,8 @@ def best_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int
     vec_id. Every block of queries meets every block of vectors; no task
     holds more than one of each. Returns query_id, rank from 1, vec_id and
     score, ties to the smaller vec_id. Fewer than ``k`` others give fewer rows.
+    Repeated rows are vectors of their own: each can be a match, and a
+    repeated query is still answered with ``k`` rows in all.
     """
     sizes = [x.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first() for x in (vectors, queries)]
     blocks, query_blocks = max(1, math.ceil(sizes[0][0] / block)), max(1, math.ceil(sizes[1][0] / query_block))
