@@ -150,8 +150,9 @@ def merge_report_batch(spark: SparkSession, files: DataFrame, rows_path: str,
     without a series that names its download, so a download without figures
     in ``y0..y1`` is remembered too. A reporter's reports are bounded by the
     country list and the product classification, so one partition each is
-    fine enough. Valid files whose names tell no report are listed beside
-    the quarantine.
+    fine enough, and the list of reports can be broadcast, which leaves the
+    stored rows where they are. Valid files whose names tell no report are
+    listed beside the quarantine.
     """
     finish_replacement(spark, rows_path, ["reporter"])
     inspected = tf.inspect_files(files).persist()
@@ -164,7 +165,7 @@ def merge_report_batch(spark: SparkSession, files: DataFrame, rows_path: str,
         stored = read_table_if_exists(spark, rows_path)
         if stored is not None:
             newer = _newer(stored.filter(F.col("series").isNull()), downloads, tf.REPORT_KEY, tf.DOWNLOAD_ORDER)
-            downloads = downloads.join(newer.select("file_id"), "file_id", "left_semi")
+            downloads = downloads.join(F.broadcast(newer.select("file_id")), "file_id", "left_semi")
         changed = _slices(downloads, ["reporter"])
         if not changed:
             return
@@ -172,7 +173,8 @@ def merge_report_batch(spark: SparkSession, files: DataFrame, rows_path: str,
         rows = tf.report_rows(downloads, y0, y1).select(*STORED_REPORT_COLUMNS)
         rows = rows.unionByName(names, allowMissingColumns=True)
         if stored is not None:
-            others = stored.filter(_in_slices(changed, ["reporter"])).join(names.select(*tf.REPORT_KEY), tf.REPORT_KEY, "left_anti")
+            others = stored.filter(_in_slices(changed, ["reporter"])).join(
+                F.broadcast(names.select(*tf.REPORT_KEY)), tf.REPORT_KEY, "left_anti")
             rows = rows.unionByName(others.select(*STORED_REPORT_COLUMNS))
         replace_partitions(spark, rows, rows_path, ["reporter"])
     finally:
