@@ -9,7 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tradelens.operators.latest import latest_per_key
+from tradelens.operators.latest import latest_per_key, latest_whole_rows
 
 SCHEMA = "k1 string, k2 int, rev int, at timestamp, rid long, payload string"
 
@@ -55,3 +55,12 @@ def test_combines_before_the_shuffle(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert latest_per_key(df, ["k1"], ["rev"]).filter(F.col("k1").isNotNull()).count() == 0
+
+
+def test_whole_rows_carry_the_order_once(spark):
+    rows = made_up_rows(5)
+    got = latest_whole_rows(spark.createDataFrame(rows, SCHEMA).repartition(7), ["k1", "k2"], ["rev", "at", "rid"])
+    assert got.columns == ["k1", "k2", "rev", "at", "rid", "payload"]
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == brute_force(rows)
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("partial_max(") == 1 and "max_by" not in plan

@@ -99,7 +99,7 @@ def merge_figures(spark: SparkSession, candidates: DataFrame, flows_path: str,
         if not changed:
             return
         rows = stored.unionByName(rows).filter(_in_slices(changed, columns))
-    replace_partitions(spark, feed.keep_current(rows, feed.FIGURE_KEY), flows_path, columns)
+    replace_partitions(spark, feed.current_stored_rows(rows), flows_path, columns)
 
 
 def _write_batch_part(rows: DataFrame, path: str, batch_id: int | None) -> None:
@@ -118,14 +118,14 @@ def merge_feed_batch(spark: SparkSession, records: DataFrame, flows_path: str,
     adding them twice. Figures that count as 0 because their number is too
     large are listed beside the quarantine in the same way.
     """
-    records = records.persist()
+    normalized = feed.normalize_records(records).persist()
     try:
         if quarantine_path is not None:
-            _write_batch_part(feed.flow_record_rejects(records).select(*feed.REJECT_COLUMNS), quarantine_path, batch_id)
-            _write_batch_part(feed.oversized_values(records), set_aside_path(quarantine_path), batch_id)
-        merge_figures(spark, feed.accepted_rows(records), flows_path, partition_by)
+            _write_batch_part(feed.rejects_of(normalized).select(*feed.REJECT_COLUMNS), quarantine_path, batch_id)
+            _write_batch_part(feed.oversized_of(normalized), set_aside_path(quarantine_path), batch_id)
+        merge_figures(spark, feed.accepted_of(normalized), flows_path, partition_by)
     finally:
-        records.unpersist()
+        normalized.unpersist()
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
