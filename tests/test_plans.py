@@ -5,8 +5,12 @@ import os
 
 import pytest
 
+from feed_rows import feed as feed_of
+from feed_rows import row
 from frames import data_root
+from tradelens.operators.panel import build_panel
 from tradelens.plans import feed
+from tradelens.sources.flow_records import STORED_FLOW_SCHEMA, accepted_rows, current_stored_rows, flow_record_rejects, oversized_values
 
 
 def plan_text(df):
@@ -35,3 +39,10 @@ def test_world_series_are_computed_only_where_read(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     assert "Window" not in plan_text(feed.sector_cagr(spark, data_dir))
     assert "Window" in plan_text(feed.rca(spark, data_dir))
+
+
+def test_code_spellings_are_read_without_replacing_patterns(spark):
+    codes = ["' 0\t7\n", "0\v7\f\r", "'7", "x7"]
+    rejects = flow_record_rejects(feed_of(spark, [row("AAA", "BBB", "M", code, 2023, 1) for code in codes]))
+    assert [r.hs_code for r in rejects.collect()] == ["x7"]
+    assert "regexp_replace" not in plan_text(rejects)
