@@ -46,3 +46,8 @@ def test_code_spellings_are_read_without_replacing_patterns(spark):
     rejects = flow_record_rejects(feed_of(spark, [row("AAA", "BBB", "M", code, 2023, 1) for code in codes]))
     assert [r.hs_code for r in rejects.collect()] == ["x7"]
     assert "regexp_replace" not in plan_text(rejects)
+
+
+def test_stored_figures_are_grouped_by_product_first(spark):
+    text = plan_text(current_stored_rows(accepted_rows(feed_of(spark, [row("AAA", "BBB", "M", "07", 2023, 1)]))))
+    assert "SortAggregate(key=[code#" in text
