@@ -51,3 +51,10 @@ def test_code_spellings_are_read_without_replacing_patterns(spark):
 def test_stored_figures_are_grouped_by_product_first(spark):
     text = plan_text(current_stored_rows(accepted_rows(feed_of(spark, [row("AAA", "BBB", "M", "07", 2023, 1)]))))
     assert "SortAggregate(key=[code#" in text
+
+
+def test_short_numbers_are_not_parsed_to_find_too_large_ones(spark):
+    values = ["99999999999999999", " 5 ", "1e3", "Export", None, "100000000000000000", " 1e17", "-1E+30"]
+    found = oversized_values(feed_of(spark, [row("AAA", "BBB", "M", "07", 2023, value) for value in values]))
+    assert sorted(r.value_text for r in found.collect()) == [" 1e17", "-1E+30", "100000000000000000"]
+    assert "length(value_text" in plan_text(found)
