@@ -58,3 +58,8 @@ def test_short_numbers_are_not_parsed_to_find_too_large_ones(spark):
     found = oversized_values(feed_of(spark, [row("AAA", "BBB", "M", "07", 2023, value) for value in values]))
     assert sorted(r.value_text for r in found.collect()) == [" 1e17", "-1E+30", "100000000000000000"]
     assert "length(value_text" in plan_text(found)
+
+
+def test_panel_figures_are_dealt_out_before_they_are_summed(spark):
+    text = plan_text(build_panel(spark.createDataFrame([], STORED_FLOW_SCHEMA)))
+    assert text.rindex("Exchange hashpartitioning(") > text.rindex("partial_sum(")
