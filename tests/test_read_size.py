@@ -10,7 +10,7 @@ from tradelens.sources import tables
 SETTING = "spark.sql.files.maxPartitionBytes"
 
 
-@pytest.mark.parametrize("job", [jobs.report_inputs, jobs.clean_flow_records])
+@pytest.mark.parametrize("job", [jobs.report_inputs, jobs.report_bundle, jobs.clean_flow_records])
 def test_feed_is_cleaned_in_small_tasks(spark, tmp_path, monkeypatch, job):
     rows = feed_of(spark, [row("AAA", "BBB", "M", "07", 2023, value) for value in range(50)])
     rows.coalesce(1).write.parquet(str(tmp_path / "flow_records.parquet"))
