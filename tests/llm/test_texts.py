@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from llm.rows import ODD, documents, prose
 from tokenizers import Tokenizer
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from tradelens.llm import repeated_text
 from tradelens.llm.decontamination import find_passages, without_passages
 from tradelens.llm.language import identify, learn_pieces
-from tradelens.llm.packing import pack_documents
+from tradelens.llm.packing import TextEncoder, pack_documents
 from tradelens.llm.personal_data import find_personal_data, mask_personal_data
 from tradelens.llm.repeated_text import remove_repeats
 from tradelens.llm.sharding import shuffle_into_shards
@@ -122,6 +123,22 @@ def test_passages_are_found_and_cut(spark):
     assert re.fullmatch(r"Before it\W+after it", left[len(ODD)]) and 3 not in left and left[5] == texts[5]
 
 
+def test_words_with_marks_have_the_ids_of_the_tokenizer(monkeypatch):
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+
+    def check(texts):
+        ids, starts = encoder.encode(pa.array(texts))
+        for text, first, last in zip(texts, starts, starts[1:]):
+            assert ids[first:last].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+    check(["\u0130, \u0130's", "\u00c9t\u00e9!? e\u0301t\u00e9## \u03a3\u0391\u03a3)", "\u65e5\u672c'll \u00bd%"])
+    # Plain text never takes the tokenizer's slow way through whole texts.
+    monkeypatch.setattr(encoder, "_ids", None)
+    check(["The end,### (it's) 'tis I'LL well-known a_b 3.14% x'y '' <|endoftext|>", "end end. END!", ""])
+
+
 def test_packed_ids_are_the_texts(spark):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     texts = [*ODD, "It's 12,34 ΣΑΣ İı. <|endoftext|> a\x1cb ét"]

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -33,14 +35,17 @@ CASED_IN_CONTEXT = set("\u03a3\u0130")
 #: The tokenizer writes bytes that have no visible Latin-1 character as the characters from 256 on.
 BYTE_LETTERS = dict(zip((b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)), range(256, 512)))
 
+#: How the tokenizer cuts lower-case ASCII text before it merges letters.
+ASCII_PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9]+")
+
 
 class TextEncoder:
     """Token ids of whole texts by a tokenizer that ignores case and never joins text across white space.
 
     Each distinct run of characters between white space is encoded once per
-    batch; ``keep`` bounds how many are kept for later batches. Words go
-    straight to the tokenizer's merges, as nothing in them needs to be cut or
-    replaced.
+    batch; ``keep`` bounds how many are kept for later batches. Words, and
+    marks and digits in ASCII, go straight to the tokenizer's merges once they
+    are cut as the tokenizer cuts them.
     """
 
     def __init__(self, path: str, keep: int = 100_000):
@@ -54,33 +59,39 @@ class TextEncoder:
     def _ids(self, text: str) -> bytes:
         return b"".join([self.bytes[x] for x in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
-    def _word(self, word: str) -> bytes:
-        if not word.isascii():
-            if not CASED_IN_CONTEXT.isdisjoint(word) or not is_normalized("NFC", word):
-                return self._ids(word)
-            word = word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
-        return b"".join([self.bytes[token.id] for token in self.merge(word)])
+    def _merged(self, piece: str) -> bytes:
+        return b"".join([self.bytes[token.id] for token in self.merge(piece)])
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a lower-case ASCII piece. Marks are few and come often, so they are kept."""
+        ids = self.known.get(piece)
+        if ids is None:
+            ids = self._merged(piece)
+            if not piece.isalpha():
+                self.known[piece] = ids
+        return ids
 
     def _run(self, run: str) -> bytes:
-        if run.isalpha():
-            return self._word(run)
-        if run and run[-1] in ",.;:!?" and run[:-1].isalpha():
-            return (self.known.get(run[:-1]) or self._word(run[:-1])) + self._ids(run[-1])
-        return self._ids(run)
+        if run.isascii() and run.isprintable():
+            run = run.lower()
+            return self._merged(run) if run.isalpha() else b"".join([self._piece(x) for x in ASCII_PIECES.findall(run)])
+        word = run.rstrip(punctuation)
+        if not word.isalpha() or not CASED_IN_CONTEXT.isdisjoint(word) or not is_normalized("NFC", word):
+            return self._ids(run)
+        ids = self.known.get(word) or self._merged(word.lower().encode().decode("latin-1").translate(BYTE_LETTERS))
+        return ids + self._piece(run[len(word):]) if len(word) < len(run) else ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and where each text's ids start (and the last one's end)."""
         batch = split_words(texts, BY_WHITE_SPACE)
-        runs = batch.words.to_pylist()
+        runs = batch.words.to_numpy(zero_copy_only=False).tolist()
         found = [self.known.get(run) or self._run(run) for run in runs]
         if len(self.known) > self.keep:
             self.known = {}
         self.known.update(zip(runs, found))
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        first, length = (np.cumsum(sizes) - sizes)[batch.codes], sizes[batch.codes]
-        ends = np.concatenate([[0], np.cumsum(length)])
-        at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], length)
-        return np.frombuffer(b"".join(found), "<u4")[at], ends[batch.starts]
+        _, ends, ids = pa.array(found, pa.large_binary()).take(pa.array(batch.codes)).buffers()
+        ends = np.frombuffer(ends, np.int64, len(batch.codes) + 1) // 4
+        return np.frombuffer(ids or b"", "<u4", ends[-1]), ends[batch.starts]
 
 
 @lru_cache(maxsize=1)

@@ -38,7 +38,7 @@ class WordBatch:
 
     def per_word(self, value, dtype) -> np.ndarray:
         """``value`` of each distinct word (as bytes)."""
-        words = self.words.cast(pa.binary()).to_pylist()
+        words = self.words.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(value, words), dtype, len(words))
 
     def hashes(self) -> np.ndarray:
