@@ -24,7 +24,12 @@ def spare_name(df: DataFrame, name: str) -> str:
 
 
 class WorkTables:
-    """Tables that one run writes for its own later steps, and removes when no step reads them any more."""
+    """Tables that one run writes for its own later steps, and removes when no step reads them any more.
+
+    Spark deletes the shuffle files of finished steps only when the driver
+    collects its garbage, so it is asked to after every table. Otherwise they
+    would lie on disk beside those of the next steps.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -33,11 +38,11 @@ class WorkTables:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         self.folders[name] = new_folder(df, name)
         df.write.parquet(self.folders[name])
+        self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(self.folders[name])
 
     def remove(self, *names: str) -> None:
-        """Delete these tables. Spark deletes the shuffle files of the steps that led to them when the driver
-        collects its garbage, so it is asked to."""
+        """Delete these tables, and the shuffle files of steps finished since the last one was written."""
         for name in names:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folders.pop(name))
             path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
